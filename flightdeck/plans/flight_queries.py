@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.operators import cleaning, enrichment, marts
-from flightdeck.plans import batch
-from flightdeck.session import new_run_root
+from flightdeck.operators import cleaning, data_quality, delay_model, enrichment, flight_analytics, marts, network, sketches
+from flightdeck.plans import batch, incremental
+from flightdeck.schemas import ENRICHED_COLUMNS
+from flightdeck.session import local_path, new_run_root
 from flightdeck.sources import tables
+from flightdeck.sources.warehouse import JdbcSettings
+from flightdeck.sources.warehouse import publish_marts as publish_marts_to
 
 RAW_TABLES = ("raw_flights", "raw_flights_legacy")
 
@@ -67,8 +70,6 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_root(spark, "enrich")
     batch.clean_flights_job(spark, raw_frames(spark, data_dir), root)
     written = batch.enrich_flights_job(spark, root)
-    from flightdeck.schemas import ENRICHED_COLUMNS
-
     return written.select(*ENRICHED_COLUMNS)
 
 
@@ -151,3 +152,81 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_flight_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight keys held by two or more valid raw rows."""
     return cleaning.duplicate_flight_groups(typed_input(spark, data_dir))
+
+
+def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric flight column: present raw values and those that are not a decimal number."""
+    return data_quality.numeric_parse_failures(cleaning.combine_raw(raw_frames(spark, data_dir)))
+
+
+def schema_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw layout, the flight columns it lacks."""
+    return data_quality.schema_layout_check(spark, list(zip(RAW_TABLES, raw_frames(spark, data_dir))))
+
+
+def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows, rejected rows, unparsable dates and late rows."""
+    return data_quality.file_quality_report(cleaning.combine_raw(raw_frames(spark, data_dir)))
+
+
+def incremental_flight_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned table built from rows landed through 2022-12, then merged month by month."""
+    raw = cleaning.combine_raw(raw_frames(spark, data_dir))
+    return incremental.incremental_flight_merge(spark, raw, new_run_root(spark, "incremental"))
+
+
+def _enriched_report(report):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(enriched_input(spark, data_dir))
+
+    run.__name__ = report.__name__
+    run.__doc__ = report.__doc__
+    return run
+
+
+airline_month_delay_matrix = _enriched_report(flight_analytics.airline_month_delay_matrix)
+route_delay_rank_per_origin = _enriched_report(flight_analytics.route_delay_rank_per_origin)
+cause_minutes_by_airline = _enriched_report(flight_analytics.cause_minutes_by_airline)
+cancellation_code_breakdown = _enriched_report(flight_analytics.cancellation_code_breakdown)
+diverted_flights_by_route = _enriched_report(flight_analytics.diverted_flights_by_route)
+weekday_delay_profile = _enriched_report(flight_analytics.weekday_delay_profile)
+delay_category_distribution = _enriched_report(flight_analytics.delay_category_distribution)
+airline_yoy_delay_change = _enriched_report(flight_analytics.airline_yoy_delay_change)
+city_name_variants = _enriched_report(flight_analytics.city_name_variants)
+route_distance_conflicts = _enriched_report(flight_analytics.route_distance_conflicts)
+airline_origin_rollup = _enriched_report(flight_analytics.airline_origin_rollup)
+tail_daily_utilization = _enriched_report(flight_analytics.tail_daily_utilization)
+aircraft_delay_chain = _enriched_report(flight_analytics.aircraft_delay_chain)
+airport_busiest_day = _enriched_report(flight_analytics.airport_busiest_day)
+airline_cumulative_flights = _enriched_report(flight_analytics.airline_cumulative_flights)
+hourly_departure_delay = _enriched_report(flight_analytics.hourly_departure_delay)
+airline_hub_concentration = _enriched_report(flight_analytics.airline_hub_concentration)
+approx_distinct_tails_per_airline = _enriched_report(sketches.approx_distinct_tails_per_airline)
+approx_arrival_delay_percentiles = _enriched_report(sketches.approx_arrival_delay_percentiles)
+approx_distinct_routes_by_month = _enriched_report(sketches.approx_distinct_routes_by_month)
+airport_connectivity_components = _enriched_report(network.airport_components)
+airport_rank = _enriched_report(network.airport_rank)
+hub_min_hops = _enriched_report(network.hub_min_hops)
+delay_risk_model = _enriched_report(delay_model.delay_risk_model)
+
+
+def local_warehouse(spark: SparkSession, root: str) -> JdbcSettings:
+    """An embedded Derby database under ``root``, for single-machine runs only.
+
+    Embedded Derby lives inside the JVM that opens it, so it is only a valid
+    warehouse when the driver and executors share one JVM (local mode).
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("pass JDBC settings for a shared database when running on a cluster")
+    return JdbcSettings(
+        url=f"jdbc:derby:{local_path(root)}/warehouse;create=true",
+        properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
+        read_options={"pushDownPredicate": "false"},
+    )
+
+
+def publish_marts(spark: SparkSession, data_dir: str, jdbc: JdbcSettings | None = None) -> DataFrame:
+    """Build the five marts and replace the agg_<mart> warehouse tables; row count per table as loaded."""
+    root = new_run_root(spark, "publish")
+    built, _ = batch.build_marts_job(spark, enriched_input(spark, data_dir), root)
+    return publish_marts_to(spark, built, jdbc or local_warehouse(spark, root))

@@ -27,11 +27,16 @@ def raw_frames(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet") for name in RAW_TABLES]
 
 
-def typed_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw rows of both layouts, combined by name and typed."""
+def raw_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows of both layouts, combined by name, spread over all cores when small."""
     frames = raw_frames(spark, data_dir)
     cleaning.require_flight_columns(frames)
-    return cleaning.typed_flights(cleaning.combine_raw(frames))
+    return tables.spread(cleaning.combine_raw(frames))
+
+
+def typed_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows of both layouts, combined by name and typed."""
+    return cleaning.typed_flights(raw_input(spark, data_dir))
 
 
 def cleaned_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned flights, written with their quarantine table under a fresh run folder."""
-    return batch.clean_flights_job(spark, raw_frames(spark, data_dir), new_run_root(spark, "clean"))
+    return batch.clean_flights_job(spark, [raw_input(spark, data_dir)], new_run_root(spark, "clean"))
 
 
 def quarantine_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched flights, written partitioned by Year and Month and read back (Year, Month last)."""
     root = new_run_root(spark, "enrich")
-    batch.clean_flights_job(spark, raw_frames(spark, data_dir), root)
+    batch.clean_flights_job(spark, [raw_input(spark, data_dir)], root)
     written = batch.enrich_flights_job(spark, root)
     return written.select(*ENRICHED_COLUMNS)
 
@@ -76,7 +81,7 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_month_read(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 7) -> DataFrame:
     """Enriched flights of one year and month, read from the partitioned table with partition pruning."""
     root = new_run_root(spark, "enriched_month")
-    batch.clean_flights_job(spark, raw_frames(spark, data_dir), root)
+    batch.clean_flights_job(spark, [raw_input(spark, data_dir)], root)
     batch.enrich_flights_job(spark, root)
     return tables.read_partition(spark, f"{root}/{batch.ENRICHED_PATH}", Year=year, Month=month)
 
@@ -156,7 +161,7 @@ def duplicate_flight_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric flight column: present raw values and those that are not a decimal number."""
-    return data_quality.numeric_parse_failures(cleaning.combine_raw(raw_frames(spark, data_dir)))
+    return data_quality.numeric_parse_failures(raw_input(spark, data_dir))
 
 
 def schema_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +171,12 @@ def schema_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: rows, rejected rows, unparsable dates and late rows."""
-    return data_quality.file_quality_report(cleaning.combine_raw(raw_frames(spark, data_dir)))
+    return data_quality.file_quality_report(raw_input(spark, data_dir))
 
 
 def incremental_flight_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned table built from rows landed through 2022-12, then merged month by month."""
-    raw = cleaning.combine_raw(raw_frames(spark, data_dir))
+    raw = raw_input(spark, data_dir)
     return incremental.incremental_flight_merge(spark, raw, new_run_root(spark, "incremental"))
 
 

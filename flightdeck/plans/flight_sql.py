@@ -210,3 +210,130 @@ DUPLICATE_FLIGHT_GROUPS_SQL = ENRICHED + f"""SELECT {", ".join(FLIGHT_KEY)},
   CAST(count(*) AS BIGINT) AS row_count,
   CAST(count(DISTINCT ({", ".join(PAYLOAD_COLUMNS)})) AS BIGINT) AS distinct_rows
 FROM valid GROUP BY {", ".join(FLIGHT_KEY)} HAVING count(*) >= 2"""
+
+_DELAYED = "sum(CASE WHEN IsDelayed THEN 1 ELSE 0 END)"
+
+AIRLINE_MONTH_DELAY_MATRIX_SQL = ENRICHED + "SELECT Reporting_Airline,\n  " + ",\n  ".join(
+    f"CASE WHEN sum(CASE WHEN Month = {m} THEN 1 ELSE 0 END) > 0 THEN "
+    + _pct(f"sum(CASE WHEN Month = {m} AND IsDelayed THEN 1 ELSE 0 END)", f"sum(CASE WHEN Month = {m} THEN 1 ELSE 0 END)")
+    + f" END AS m{m:02d}"
+    for m in range(1, 13)
+) + "\nFROM enriched WHERE Month IS NOT NULL GROUP BY Reporting_Airline"
+
+ROUTE_DELAY_RANK_PER_ORIGIN_SQL = ENRICHED + f""", pairs AS (
+  SELECT Origin, Dest, CAST(count(*) AS BIGINT) AS flights, {_avg("ArrDelayMinutes")} AS avg_arr_delay_min
+  FROM enriched GROUP BY Origin, Dest
+), kept AS (SELECT * FROM pairs WHERE flights >= 20 AND avg_arr_delay_min IS NOT NULL)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY Origin ORDER BY avg_arr_delay_min DESC, Dest ASC NULLS LAST) AS INT) AS rank_in_origin
+  FROM kept) WHERE rank_in_origin <= 3"""
+
+CAUSE_MINUTES_BY_AIRLINE_SQL = ENRICHED + """SELECT Reporting_Airline,
+  sum(coalesce(CarrierDelay, 0.0)) AS carrier_min, sum(coalesce(WeatherDelay, 0.0)) AS weather_min,
+  sum(coalesce(NASDelay, 0.0)) AS nas_min, sum(coalesce(SecurityDelay, 0.0)) AS security_min,
+  sum(coalesce(LateAircraftDelay, 0.0)) AS late_aircraft_min,
+  CAST(sum(CASE WHEN coalesce(CarrierDelay, 0) > 0 OR coalesce(WeatherDelay, 0) > 0 OR coalesce(NASDelay, 0) > 0
+    OR coalesce(SecurityDelay, 0) > 0 OR coalesce(LateAircraftDelay, 0) > 0 THEN 1 ELSE 0 END) AS BIGINT) AS attributed_flights
+FROM enriched GROUP BY Reporting_Airline"""
+
+CANCELLATION_CODE_BREAKDOWN_SQL = ENRICHED + f""", c AS (
+  SELECT Reporting_Airline, CancellationCode, CAST(count(*) AS BIGINT) AS cancelled_flights
+  FROM enriched WHERE Cancelled = 1 GROUP BY Reporting_Airline, CancellationCode)
+SELECT *, {_pct("cancelled_flights", "sum(cancelled_flights) OVER (PARTITION BY Reporting_Airline)")} AS share_pct FROM c"""
+
+DIVERTED_FLIGHTS_BY_ROUTE_SQL = ENRICHED + f"""SELECT RouteID, CAST(count(*) AS BIGINT) AS flights,
+  CAST(sum(CASE WHEN Diverted = 1 THEN 1 ELSE 0 END) AS BIGINT) AS diverted_flights,
+  {_pct("sum(CASE WHEN Diverted = 1 THEN 1 ELSE 0 END)", "count(*)")} AS diversion_rate_pct
+FROM enriched GROUP BY RouteID HAVING sum(CASE WHEN Diverted = 1 THEN 1 ELSE 0 END) > 0"""
+
+WEEKDAY_DELAY_PROFILE_SQL = ENRICHED + f"""SELECT DayOfWeek, CAST(count(*) AS BIGINT) AS flights,
+  CAST({_DELAYED} AS BIGINT) AS delayed_flights, {_pct(_DELAYED, "count(*)")} AS delay_rate_pct,
+  {_avg("ArrDelayMinutes")} AS avg_arr_delay_min, bool_or(IsWeekend) AS is_weekend
+FROM enriched GROUP BY DayOfWeek"""
+
+DELAY_CATEGORY_DISTRIBUTION_SQL = ENRICHED + f""", c AS (
+  SELECT Reporting_Airline, DelayCategory, CAST(count(*) AS BIGINT) AS flights FROM enriched GROUP BY Reporting_Airline, DelayCategory)
+SELECT *, {_pct("flights", "sum(flights) OVER (PARTITION BY Reporting_Airline)")} AS share_pct FROM c"""
+
+AIRLINE_YOY_DELAY_CHANGE_SQL = ENRICHED + f""", y AS (
+  SELECT Reporting_Airline, Year, CAST(count(*) AS BIGINT) AS flights, {_pct(_DELAYED, "count(*)")} AS delay_rate_pct
+  FROM enriched WHERE Year IS NOT NULL GROUP BY Reporting_Airline, Year)
+SELECT y.Reporting_Airline, y.Year, y.flights, y.delay_rate_pct, p.delay_rate_pct AS prev_delay_rate_pct,
+  {_r2("y.delay_rate_pct - p.delay_rate_pct")} AS change_pts
+FROM y LEFT JOIN y AS p ON y.Reporting_Airline IS NOT DISTINCT FROM p.Reporting_Airline AND p.Year = y.Year - 1"""
+
+CITY_NAME_VARIANTS_SQL = ENRICHED + """, pairs AS (
+  SELECT Origin AS code, OriginCityName AS name FROM enriched UNION ALL SELECT Dest, DestCityName FROM enriched)
+SELECT code AS AirportCode, CAST(count(DISTINCT name) AS BIGINT) AS spellings, CAST(count(name) AS BIGINT) AS flights_seen
+FROM pairs WHERE name IS NOT NULL GROUP BY code HAVING count(DISTINCT name) >= 2"""
+
+ROUTE_DISTANCE_CONFLICTS_SQL = ENRICHED + """SELECT Origin, Dest, CAST(count(DISTINCT Distance) AS BIGINT) AS distinct_distances,
+  min(Distance) AS min_distance, max(Distance) AS max_distance
+FROM enriched WHERE Distance IS NOT NULL GROUP BY Origin, Dest HAVING count(DISTINCT Distance) >= 2"""
+
+AIRLINE_ORIGIN_ROLLUP_SQL = ENRICHED + f"""SELECT 'airline_origin' AS level, Reporting_Airline, Origin, CAST(count(*) AS BIGINT) AS flights, CAST({_DELAYED} AS BIGINT) AS delayed_flights
+FROM enriched GROUP BY Reporting_Airline, Origin
+UNION ALL SELECT 'airline', Reporting_Airline, NULL, CAST(count(*) AS BIGINT), CAST({_DELAYED} AS BIGINT) FROM enriched GROUP BY Reporting_Airline
+UNION ALL SELECT 'all', NULL, NULL, CAST(count(*) AS BIGINT), CAST({_DELAYED} AS BIGINT) FROM enriched"""
+
+TAIL_DAILY_UTILIZATION_SQL = ENRICHED + """SELECT Tail_Number, FlightDateParsed, CAST(count(*) AS BIGINT) AS legs,
+  min(CRSDepTime) AS first_crs_dep, sum(ActualElapsedTime) AS elapsed_minutes
+FROM enriched WHERE Tail_Number IS NOT NULL AND FlightDateParsed IS NOT NULL AND NOT coalesce(Cancelled = 1, false)
+GROUP BY Tail_Number, FlightDateParsed"""
+
+AIRCRAFT_DELAY_CHAIN_SQL = ENRICHED + f"""SELECT {", ".join(FLIGHT_KEY)}, Tail_Number,
+  CAST(row_number() OVER w AS INT) AS leg_no, lag(ArrDelayMinutes) OVER w AS prev_arr_delay_min,
+  LateAircraftDelay AS late_aircraft_min
+FROM enriched WHERE Tail_Number IS NOT NULL AND FlightDateParsed IS NOT NULL
+WINDOW w AS (PARTITION BY Tail_Number, FlightDateParsed ORDER BY CRSDepTime ASC NULLS LAST, Origin ASC NULLS LAST,
+  Dest ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST, Reporting_Airline ASC NULLS LAST)"""
+
+AIRPORT_BUSIEST_DAY_SQL = ENRICHED + """, d AS (
+  SELECT Origin, FlightDateParsed, count(*) AS n FROM enriched WHERE FlightDateParsed IS NOT NULL GROUP BY Origin, FlightDateParsed)
+SELECT Origin, arg_max(FlightDateParsed, (n, -epoch(FlightDateParsed))) AS busiest_date, CAST(max(n) AS BIGINT) AS departures,
+  CAST(count(*) AS BIGINT) AS days_active
+FROM d GROUP BY Origin"""
+
+AIRLINE_CUMULATIVE_FLIGHTS_SQL = ENRICHED + """, m AS (
+  SELECT Reporting_Airline, Year, Month, CAST(count(*) AS BIGINT) AS flights FROM enriched
+  WHERE Year IS NOT NULL AND Month IS NOT NULL GROUP BY Reporting_Airline, Year, Month)
+SELECT *, CAST(sum(flights) OVER (PARTITION BY Reporting_Airline ORDER BY Year, Month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_flights FROM m"""
+
+HOURLY_DEPARTURE_DELAY_SQL = ENRICHED + f""", h AS (
+  SELECT *, CASE WHEN regexp_full_match(CRSDepTime, '[0-9]{{1,4}}') THEN CAST(CAST(CRSDepTime AS INT) // 100 AS INT) END AS crs_hour FROM enriched)
+SELECT crs_hour, CAST(count(*) AS BIGINT) AS flights, CAST({_DELAYED} AS BIGINT) AS delayed_flights,
+  {_pct(_DELAYED, "count(*)")} AS delay_rate_pct, {_avg("DepDelayMinutes")} AS avg_dep_delay_min
+FROM h GROUP BY crs_hour"""
+
+AIRLINE_HUB_CONCENTRATION_SQL = ENRICHED + f""", o AS (
+  SELECT Reporting_Airline, Origin, count(*) AS n FROM enriched GROUP BY Reporting_Airline, Origin
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY Reporting_Airline ORDER BY n DESC, Origin ASC NULLS LAST) AS rn,
+    sum(n) OVER (PARTITION BY Reporting_Airline) AS total FROM o)
+SELECT Reporting_Airline, Origin AS top_origin, CAST(n AS BIGINT) AS top_origin_flights, CAST(total AS BIGINT) AS flights,
+  {_pct("n", "total")} AS top_share_pct
+FROM r WHERE rn = 1"""
+
+NUMERIC_PARSE_FAILURES_SQL = "WITH raw AS (SELECT * FROM raw_flights UNION ALL BY NAME SELECT * FROM raw_flights_legacy)\n" + "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+  CAST(sum(CASE WHEN {c} IS NOT NULL AND trim({c}) <> '' THEN 1 ELSE 0 END) AS BIGINT) AS present_rows,
+  CAST(sum(CASE WHEN {c} IS NOT NULL AND trim({c}) <> '' AND NOT regexp_full_match({c}, '{_DECIMAL}') THEN 1 ELSE 0 END) AS BIGINT) AS failed_rows
+FROM raw"""
+    for c in NUMERIC_COLUMNS
+)
+
+FILE_QUALITY_REPORT_SQL = f"""WITH raw AS (SELECT * FROM raw_flights UNION ALL BY NAME SELECT * FROM raw_flights_legacy),
+t AS (
+  SELECT source_file, Origin, Dest, FlightDate,
+    CASE WHEN regexp_full_match(Distance, '{_DECIMAL}') THEN TRY_CAST(Distance AS DOUBLE) END AS Distance,
+    CASE WHEN regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(FlightDate AS DATE) END AS d,
+    TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})_([0-9]{{2}})_', 1) AS INT) * 100
+      + TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})_([0-9]{{2}})_', 2) AS INT) AS file_month
+  FROM raw)
+SELECT source_file, CAST(count(*) AS BIGINT) AS raw_rows,
+  CAST(sum(CASE WHEN {_VALID} THEN 0 ELSE 1 END) AS BIGINT) AS rejected_rows,
+  CAST(sum(CASE WHEN ({_VALID}) AND d IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS bad_date_rows,
+  CAST(sum(CASE WHEN year(d) * 100 + month(d) < file_month THEN 1 ELSE 0 END) AS BIGINT) AS late_rows
+FROM t GROUP BY source_file"""
+
+INCREMENTAL_FLIGHT_MERGE_SQL = CLEAN_FLIGHTS_SQL

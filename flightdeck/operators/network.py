@@ -78,10 +78,9 @@ def airport_components(enriched: DataFrame, broadcast_limit: int = BROADCAST_LIM
 def airport_rank(
     enriched: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-9,
     block: int = 10,
     max_iterations: int = 1000,
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Flight-weighted PageRank of airports; ranks sum to 1.
 
@@ -96,31 +95,35 @@ def airport_rank(
     """
     spark = enriched.sparkSession
     checkpoint_dir(spark)
-    edges = route_edges(enriched)
+    edges = route_edges(enriched).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     nodes = airport_nodes(edges).checkpoint()
     n = nodes.count()
     base = (1.0 - damping) / n
+    zeros = nodes.select(F.col("code").alias("dst"), F.lit(0.0).alias("c"))
     x = nodes.select("code", F.lit(base).alias("x"))
     done = 0
     while done < max_iterations:
         previous = x
         for _ in range(block):
-            state = _small(x, n, broadcast_limit)
-            contrib = (
-                transitions.join(state, transitions["src"] == state["code"])
-                .groupBy("dst")
-                .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
+            state = x
+            # Every airport gets a zero contribution so that airports nobody
+            # flies to keep their teleport share; one aggregation per step.
+            contrib = transitions.join(state, transitions["src"] == state["code"]).select(
+                "dst", (F.col("x") * F.col("p")).alias("c")
             )
-            x = nodes.join(contrib, nodes["code"] == contrib["dst"], "left").select(
-                "code", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x")
+            x = (
+                contrib.unionByName(zeros)
+                .groupBy("dst")
+                .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x"))
+                .withColumnRenamed("dst", "code")
             )
         x = x.checkpoint()
         done += block
         change = (
             x.alias("a")
-            .join(_small(previous, n, broadcast_limit).alias("b"), "code")
+            .join(previous.alias("b"), "code")
             .agg(F.max(F.abs(F.col("a.x") - F.col("b.x")) / F.col("a.x")).alias("d"))
             .first()["d"]
         )
@@ -130,15 +133,15 @@ def airport_rank(
     return x.select(F.col("code").alias("AirportCode"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def busiest_origin(enriched: DataFrame) -> str | None:
-    """The Origin with the most flights, ties to the smaller code."""
+def busiest_origin(edges: DataFrame) -> str | None:
+    """The origin with the most flights (from a weighted edge list), ties to the smaller code."""
     top = (
-        enriched.groupBy("Origin")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc_nulls_last("Origin"))
+        edges.groupBy("src")
+        .agg(F.sum("w").alias("n"))
+        .orderBy(F.desc("n"), F.asc_nulls_last("src"))
         .first()
     )
-    return None if top is None else top["Origin"]
+    return None if top is None else top["src"]
 
 
 def hub_min_hops(enriched: DataFrame, source: str | None = None, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
@@ -150,9 +153,10 @@ def hub_min_hops(enriched: DataFrame, source: str | None = None, broadcast_limit
     """
     spark = enriched.sparkSession
     checkpoint_dir(spark)
-    edges = route_edges(enriched).select("src", "dst").checkpoint()
+    weighted = route_edges(enriched).checkpoint()
+    edges = weighted.select("src", "dst")
     if source is None:
-        source = busiest_origin(enriched)
+        source = busiest_origin(weighted)
     schema = "AirportCode string, hops int"
     if source is None:
         return spark.createDataFrame([], schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flightdeck.operators import cleaning, data_quality, delay_model, enrichment, flight_analytics, marts, network, sketches
 from flightdeck.plans import batch, incremental
 from flightdeck.schemas import ENRICHED_COLUMNS
-from flightdeck.session import local_path, new_run_root
+from flightdeck.session import checkpoint_dir, local_path, new_run_root
 from flightdeck.sources import tables
 from flightdeck.sources.warehouse import JdbcSettings
 from flightdeck.sources.warehouse import publish_marts as publish_marts_to
@@ -49,6 +49,12 @@ def enriched_input(spark: SparkSession, data_dir: str, reason_mode: str = "argma
     return enrichment.enrich_flights(cleaned_input(spark, data_dir), reason_mode)
 
 
+def materialized_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flights computed once and checkpointed, for jobs that build several outputs from them."""
+    checkpoint_dir(spark)
+    return enriched_input(spark, data_dir).checkpoint()
+
+
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_run_root(spark, purpose)}/{purpose}"
     tables.write_table(df, path)
@@ -72,18 +78,16 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched flights, written partitioned by Year and Month and read back (Year, Month last)."""
-    root = new_run_root(spark, "enrich")
-    batch.clean_flights_job(spark, [raw_input(spark, data_dir)], root)
-    written = batch.enrich_flights_job(spark, root)
-    return written.select(*ENRICHED_COLUMNS)
+    path = f"{new_run_root(spark, 'enrich')}/{batch.ENRICHED_PATH}"
+    tables.write_partitioned(enriched_input(spark, data_dir), path)
+    return tables.read_table(spark, path).select(*ENRICHED_COLUMNS)
 
 
 def enriched_month_read(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 7) -> DataFrame:
     """Enriched flights of one year and month, read from the partitioned table with partition pruning."""
-    root = new_run_root(spark, "enriched_month")
-    batch.clean_flights_job(spark, [raw_input(spark, data_dir)], root)
-    batch.enrich_flights_job(spark, root)
-    return tables.read_partition(spark, f"{root}/{batch.ENRICHED_PATH}", Year=year, Month=month)
+    path = f"{new_run_root(spark, 'enriched_month')}/{batch.ENRICHED_PATH}"
+    tables.write_partitioned(enriched_input(spark, data_dir), path)
+    return tables.read_partition(spark, path, Year=year, Month=month)
 
 
 def airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +154,7 @@ def flight_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write all five marts from one enriched input; one row count per mart."""
     root = new_run_root(spark, "marts")
-    _, counts = batch.build_marts_job(spark, enriched_input(spark, data_dir), root)
+    _, counts = batch.build_marts_job(spark, materialized_enriched(spark, data_dir), root)
     return counts
 
 
@@ -233,5 +237,5 @@ def local_warehouse(spark: SparkSession, root: str) -> JdbcSettings:
 def publish_marts(spark: SparkSession, data_dir: str, jdbc: JdbcSettings | None = None) -> DataFrame:
     """Build the five marts and replace the agg_<mart> warehouse tables; row count per table as loaded."""
     root = new_run_root(spark, "publish")
-    built, _ = batch.build_marts_job(spark, enriched_input(spark, data_dir), root)
+    built, _ = batch.build_marts_job(spark, materialized_enriched(spark, data_dir), root)
     return publish_marts_to(spark, built, jdbc or local_warehouse(spark, root))

@@ -41,9 +41,25 @@ def landing_month(source_file: Column) -> Column:
 
 
 def flight_month(flight_date: Column) -> Column:
-    """Partition value of a flight: ``yyyy-MM`` from the FlightDate text, else ``unparsed``."""
-    prefix = F.regexp_extract(flight_date, r"^([0-9]{4}-[0-9]{2})", 1)
-    return F.when(prefix != "", prefix).otherwise(F.lit(UNPARSED))
+    """Partition value of a flight: ``yyyy-MM`` from the FlightDate text, else ``unparsed``.
+
+    Besides ``yyyy-MM-dd``, the month is also taken from ``MM/dd/yyyy`` and
+    unpadded ``yyyy-M-d`` spellings, so rows with such dates land in their
+    month's partition instead of piling up in one catch-all partition that
+    every batch would rewrite. It is only a storage key: a key's rows all
+    share one FlightDate text, so they always share one partition.
+    """
+    iso = F.regexp_extract(flight_date, r"^([0-9]{4}-[0-9]{2})", 1)
+    us = F.regexp_extract(flight_date, r"^([0-9]{1,2})/[0-9]{1,2}/([0-9]{4})$", 1)
+    us_year = F.regexp_extract(flight_date, r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{4})$", 1)
+    short = F.regexp_extract(flight_date, r"^([0-9]{4})-([0-9]{1,2})-[0-9]{1,2}$", 2)
+    short_year = F.regexp_extract(flight_date, r"^([0-9]{4})-[0-9]{1,2}-[0-9]{1,2}$", 1)
+    return (
+        F.when(iso != "", iso)
+        .when(us != "", F.concat(us_year, F.lit("-"), F.lpad(us, 2, "0")))
+        .when(short != "", F.concat(short_year, F.lit("-"), F.lpad(short, 2, "0")))
+        .otherwise(F.lit(UNPARSED))
+    )
 
 
 def _write_quarantine(rejected: DataFrame, quarantine_path: str, batch: str) -> None:
@@ -113,16 +129,24 @@ def incremental_flight_merge(
     table_path = f"{root.rstrip('/')}/cleaned"
     quarantine_path = f"{root.rstrip('/')}/rejected"
     staging_root = f"{root.rstrip('/')}/_staging"
-    typed = cleaning.typed_flights(raw, carry=("source_file",)).withColumn(
-        "_landing", F.coalesce(landing_month(F.col("source_file")), F.lit(0))
+    # Land the typed rows once, partitioned by landing month, so each batch
+    # below reads only its own partition.
+    landed_path = f"{root.rstrip('/')}/_landed"
+    (
+        cleaning.typed_flights(raw, carry=("source_file",))
+        .withColumn("_landing", F.coalesce(landing_month(F.col("source_file")), F.lit(0)))
+        .drop("source_file")
+        .write.mode("overwrite")
+        .partitionBy("_landing")
+        .parquet(landed_path)
     )
-    flights = typed.drop("source_file")
+    flights = spark.read.parquet(landed_path)
     initial = flights.filter(F.col("_landing") <= initial_through).drop("_landing")
     merge_batch(spark, initial, table_path, quarantine_path, f"upto-{initial_through}", staging_root)
-    # One value per landing month: a small, bounded list.
+    # One value per landing month: a small, bounded list read from the partition folders.
     later = sorted(
         r[0]
-        for r in flights.filter(F.col("_landing") > initial_through).select("_landing").distinct().collect()
+        for r in flights.select("_landing").distinct().filter(F.col("_landing") > initial_through).collect()
     )
     for month in later:
         batch = flights.filter(F.col("_landing") == month).drop("_landing")

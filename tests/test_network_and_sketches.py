@@ -89,7 +89,7 @@ def test_hops_match_breadth_first_search(enriched, edge_list):
     adjacency = defaultdict(set)
     for s, d, _ in edge_list:
         adjacency[s].add(d)
-    source = network.busiest_origin(enriched)
+    source = network.busiest_origin(network.route_edges(enriched))
     hops = {source: 0}
     queue = deque([source])
     while queue:

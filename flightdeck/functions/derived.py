@@ -72,7 +72,7 @@ def primary_delay_reason(mode: str = "argmax") -> Column:
     Causes are read with NULL as 0. ``'None'`` when the largest is 0.
     ``mode="argmax"`` names the largest cause, ties going to the earlier of
     Carrier, Weather, NAS, Security, LateAircraft. ``mode="as_written"``
-    reproduces the original pipeline's expression, which names ``Carrier``
+    reproduces the legacy expression used by earlier mart runs, which names ``Carrier``
     when Carrier is (or ties for) the largest and gives NULL otherwise.
     """
     causes = _cause_values()

@@ -78,6 +78,11 @@ def decode_with_metadata(messages: DataFrame, keep: tuple[str, ...] = ("timestam
     )
 
 
+def parse_event_time(events: DataFrame, column: str = "event_time") -> DataFrame:
+    """Replace a zone-less event-time text column with its instant, read as UTC (bad text gives NULL)."""
+    return events.withColumn(column, utc_datetime(F.col(column)))
+
+
 def message_problem(value: Column) -> Column:
     """``null_value``, ``empty_value`` or ``not_json`` (first that applies), else NULL for a JSON object."""
     text = message_text(value)

@@ -8,9 +8,10 @@ iteration is a join of the edge list with the state followed by a
 checkpoint folder so long loops neither grow their plans nor depend on
 executors that may be lost.
 
-The per-airport state is broadcast only after its row count (the number of
-airports, counted first) is checked against ``broadcast_limit``; above it,
-the joins fall back to shuffles.
+In the component and hop searches the per-airport state is checkpointed
+each round and broadcast only after its row count (the number of airports,
+counted first) is checked against ``broadcast_limit``; above it, the joins
+fall back to shuffles. PageRank joins its state by shuffle (see there).
 """
 
 from __future__ import annotations

@@ -127,7 +127,7 @@ def delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_reasons_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay-cause mart with the original pipeline's reason expression (Carrier only)."""
+    """Delay-cause mart with the legacy reason expression, which attributes delays only to Carrier."""
     return marts.delay_reasons(enriched_input(spark, data_dir, reason_mode="as_written"))
 
 

@@ -246,3 +246,16 @@ def test_encode_then_decode_round_trip(spark):
     again = events.decode_events(encoded.select(F.col("value").cast("binary").alias("value")))
     truncated = decoded.withColumn("event_time", F.date_trunc("second", "event_time"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, truncated.collect()), key=str)
+
+
+def test_parse_event_time_column(spark):
+    df = spark.createDataFrame([("2025-03-03T10:15:00",), ("2025-03-03 10:15:00.5",), ("junk",), ("",), (None,), ("2025-3-3T10:15:00",)], "event_time string")
+    got = [r[0] for r in events.parse_event_time(df).collect()]
+    assert got == [
+        datetime.datetime(2025, 3, 3, 10, 15),
+        datetime.datetime(2025, 3, 3, 10, 15, 0, 500000),
+        None,
+        None,
+        None,
+        None,
+    ]

@@ -33,7 +33,7 @@ DECODED = f"""WITH m AS (
     CASE WHEN regexp_full_match(et_text, '{_EVENT_TIME}') THEN TRY_CAST(replace(et_text, 'T', ' ') AS TIMESTAMP) END AS et_naive
   FROM d
 ), decoded AS (
-  SELECT *, timezone('UTC', et_naive) AS event_time FROM events
+  SELECT * REPLACE (timezone('UTC', "timestamp") AS "timestamp"), et_naive AS event_time FROM events
 )
 """
 
@@ -84,10 +84,10 @@ SELECT airline, CAST(count(*) AS BIGINT) AS events, CAST(sum(CASE WHEN lag > 600
   max(lag) AS max_lag_seconds, min(lag) AS min_lag_seconds
 FROM lagged GROUP BY airline"""
 
-WINDOWED_STATUS_COUNTS_SQL = DECODED + """SELECT timezone('UTC', date_trunc('hour', et_naive)) AS window_start,
-  timezone('UTC', date_trunc('hour', et_naive) + INTERVAL 1 HOUR) AS window_end, status, CAST(count(*) AS BIGINT) AS event_count
+WINDOWED_STATUS_COUNTS_SQL = DECODED + """SELECT date_trunc('hour', et_naive) AS window_start,
+  date_trunc('hour', et_naive) + INTERVAL 1 HOUR AS window_end, status, CAST(count(*) AS BIGINT) AS event_count
 FROM decoded WHERE et_naive IS NOT NULL GROUP BY date_trunc('hour', et_naive), status"""
 
-HOURLY_AIRLINE_DELAY_STREAM_SQL = DECODED + f"""SELECT timezone('UTC', date_trunc('hour', et_naive)) AS window_start, airline,
+HOURLY_AIRLINE_DELAY_STREAM_SQL = DECODED + f"""SELECT date_trunc('hour', et_naive) AS window_start, airline,
   CAST(count(*) AS BIGINT) AS events, {_avg("delay_minutes")} AS avg_delay_minutes
 FROM decoded WHERE et_naive IS NOT NULL GROUP BY date_trunc('hour', et_naive), airline"""

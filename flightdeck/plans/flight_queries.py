@@ -227,6 +227,8 @@ def local_warehouse(spark: SparkSession, root: str) -> JdbcSettings:
     """
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("pass JDBC settings for a shared database when running on a cluster")
+    # Keep the database's own log next to it rather than in the working directory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{local_path(root)}/derby.log")
     return JdbcSettings(
         url=f"jdbc:derby:{local_path(root)}/warehouse;create=true",
         properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},

@@ -14,7 +14,7 @@ from flightdeck.plans import batch, flight_queries as q, incremental
 from flightdeck.schemas import EVENT_SCHEMA, FLIGHT_COLUMNS, MESSAGE_SCHEMA
 from flightdeck.sources import raw_files
 from flightdeck.sources.messages import FileSource, read_message_stream
-from flightdeck.sources.warehouse import JdbcSettings, publish_marts, read_jdbc
+from flightdeck.sources.warehouse import publish_marts, read_jdbc
 from flightdeck.streaming.ingest import JdbcSink, ParquetSink, start_ingest
 
 
@@ -75,17 +75,13 @@ def test_ingest_restart_adds_no_duplicates(spark, sf0001):
     assert run_once() == messages.count()
 
 
-def derby(work):
-    return JdbcSettings(
-        url=f"jdbc:derby:{work}/db;create=true",
-        properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
-        read_options={"pushDownPredicate": "false"},
-    )
+def derby(spark, work):
+    return q.local_warehouse(spark, work)
 
 
 def test_ingest_to_jdbc_appends_every_message(spark, sf0001):
     work = tempfile.mkdtemp(prefix="ingest-jdbc-")
-    settings = derby(work)
+    settings = derby(spark, work)
     source = FileSource(path=sf0001, glob="flight_messages.parquet")
     query = start_ingest(read_message_stream(spark, source), JdbcSink(settings), f"{work}/ckpt", available_now=True)
     query.awaitTermination()
@@ -104,7 +100,7 @@ def test_preview_prints_batch(spark, sf0001, capsys):
 def test_publish_marts_replaces_tables(spark, sf0001):
     work = tempfile.mkdtemp(prefix="publish-")
     built, counts = batch.build_marts_job(spark, q.enriched_input(spark, sf0001), work)
-    settings = derby(work)
+    settings = derby(spark, work)
     first = {r[0]: r[1] for r in publish_marts(spark, built, settings).collect()}
     second = {r[0]: r[1] for r in publish_marts(spark, built, settings).collect()}
     expected = {f"agg_{r[0]}": r[1] for r in counts.collect()}

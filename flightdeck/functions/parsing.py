@@ -53,3 +53,9 @@ def utc_datetime(text: Column) -> Column:
 def clock_hour(text: Column) -> Column:
     """Hour of an ``hhmm`` clock text of one to four digits (``2400`` gives 24), else NULL."""
     return F.when(text.rlike(CLOCK_PATTERN), F.floor(text.cast("int") / 100).cast("int"))
+
+
+def clock_minutes(text: Column) -> Column:
+    """Minutes after midnight of an ``hhmm`` clock text of one to four digits (``2400`` gives 1440), else NULL."""
+    value = text.cast("int")
+    return F.when(text.rlike(CLOCK_PATTERN), (F.floor(value / 100) * 60 + value % 100).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import avg2, delayed, flights, safe_pct
-from flightdeck.functions.parsing import clock_hour
+from flightdeck.functions.parsing import clock_hour, clock_minutes
 from flightdeck.schemas import FLIGHT_KEY
 
 MONTHS = list(range(1, 13))
@@ -223,6 +223,32 @@ def aircraft_delay_chain(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _leg_order() -> list:
+    return [F.asc_nulls_last(c) for c in ["CRSDepTime", "Origin", "Dest", "Flight_Number_Reporting_Airline", "Reporting_Airline"]]
+
+
+def tail_turnaround_minutes(enriched: DataFrame) -> DataFrame:
+    """Per leg after an aircraft's first of the day: scheduled ground minutes since the previous leg's arrival.
+
+    Legs of one (Tail_Number, FlightDateParsed) are ordered as in
+    :func:`aircraft_delay_chain`. turnaround_min = this leg's CRSDepTime minus
+    the previous leg's CRSArrTime, both as minutes after midnight (NULL when
+    either is not a 1-4 digit clock; negative when the previous arrival is
+    scheduled after midnight). same_airport tells whether this leg departs
+    where the previous one arrived. Windows are single aircraft-days.
+    """
+    legs = enriched.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDateParsed").isNotNull())
+    day = Window.partitionBy("Tail_Number", "FlightDateParsed").orderBy(*_leg_order())
+    chained = legs.select(
+        *FLIGHT_KEY,
+        "Tail_Number",
+        F.row_number().over(day).cast("int").alias("leg_no"),
+        (clock_minutes(F.col("CRSDepTime")) - F.lag(clock_minutes(F.col("CRSArrTime"))).over(day)).alias("turnaround_min"),
+        (F.col("Origin") == F.lag("Dest").over(day)).alias("same_airport"),
+    )
+    return chained.filter(F.col("leg_no") > 1)
+
+
 def airport_busiest_day(enriched: DataFrame) -> DataFrame:
     """Per origin: the date with the most departures (earliest on ties), that count and active days."""
     daily = (

@@ -9,7 +9,6 @@ return the table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightdeck.operators import cleaning, data_quality, delay_model, enrichment, flight_analytics, marts, network, sketches
 from flightdeck.plans import batch, incremental
@@ -206,6 +205,7 @@ route_distance_conflicts = _enriched_report(flight_analytics.route_distance_conf
 airline_origin_rollup = _enriched_report(flight_analytics.airline_origin_rollup)
 tail_daily_utilization = _enriched_report(flight_analytics.tail_daily_utilization)
 aircraft_delay_chain = _enriched_report(flight_analytics.aircraft_delay_chain)
+tail_turnaround_minutes = _enriched_report(flight_analytics.tail_turnaround_minutes)
 airport_busiest_day = _enriched_report(flight_analytics.airport_busiest_day)
 airline_cumulative_flights = _enriched_report(flight_analytics.airline_cumulative_flights)
 hourly_departure_delay = _enriched_report(flight_analytics.hourly_departure_delay)

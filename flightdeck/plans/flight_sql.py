@@ -288,6 +288,18 @@ FROM enriched WHERE Tail_Number IS NOT NULL AND FlightDateParsed IS NOT NULL
 WINDOW w AS (PARTITION BY Tail_Number, FlightDateParsed ORDER BY CRSDepTime ASC NULLS LAST, Origin ASC NULLS LAST,
   Dest ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST, Reporting_Airline ASC NULLS LAST)"""
 
+_CLOCK = "CASE WHEN regexp_full_match({c}, '[0-9]{{1,4}}') THEN CAST(CAST({c} AS INT) // 100 * 60 + CAST({c} AS INT) % 100 AS INT) END"
+
+TAIL_TURNAROUND_MINUTES_SQL = ENRICHED + f"""SELECT * FROM (
+  SELECT {", ".join(FLIGHT_KEY)}, Tail_Number,
+    CAST(row_number() OVER w AS INT) AS leg_no,
+    CAST({_CLOCK.format(c="CRSDepTime")} - lag({_CLOCK.format(c="CRSArrTime")}) OVER w AS INT) AS turnaround_min,
+    Origin = lag(Dest) OVER w AS same_airport
+  FROM enriched WHERE Tail_Number IS NOT NULL AND FlightDateParsed IS NOT NULL
+  WINDOW w AS (PARTITION BY Tail_Number, FlightDateParsed ORDER BY CRSDepTime ASC NULLS LAST, Origin ASC NULLS LAST,
+    Dest ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST, Reporting_Airline ASC NULLS LAST))
+WHERE leg_no > 1"""
+
 AIRPORT_BUSIEST_DAY_SQL = ENRICHED + """, d AS (
   SELECT Origin, FlightDateParsed, count(*) AS n FROM enriched WHERE FlightDateParsed IS NOT NULL GROUP BY Origin, FlightDateParsed)
 SELECT Origin, arg_max(FlightDateParsed, (n, -epoch(FlightDateParsed))) AS busiest_date, CAST(max(n) AS BIGINT) AS departures,

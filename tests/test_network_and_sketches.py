@@ -141,3 +141,20 @@ def test_delay_model_beats_chance(spark, sf001):
     assert row["train_rows"] == flown.filter("Year BETWEEN 2021 AND 2023").count()
     assert row["test_rows"] == flown.filter("Year = 2024").count()
     assert row["test_auc"] >= 0.60
+
+
+def test_streaming_distinct_flights_within_five_percent(spark, sf001):
+    from flightdeck.plans import event_queries, stream_queries
+
+    got = {r[0]: (r[1], r[2]) for r in stream_queries.stream_approx_distinct_flights(spark, sf001).collect()}
+    exact = {
+        r[0]: (r[1], r[2])
+        for r in event_queries.decoded(spark, sf001)
+        .groupBy("airline")
+        .agg(F.count(F.lit(1)), F.count_distinct("flight_id"))
+        .collect()
+    }
+    assert set(got) == set(exact)
+    for airline, (events, flights) in exact.items():
+        assert got[airline][0] == events
+        assert abs(got[airline][1] - flights) <= 0.05 * flights

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from flightdeck.operators.cleaning import MissingColumnsError, combine_raw
 from flightdeck.schemas import FLIGHT_COLUMNS, text_schema
 
 
+log = logging.getLogger(__name__)
+
+
 class NoRawDataError(RuntimeError):
     """Raised when the landing folder holds no data file or no data row."""
 
@@ -42,9 +46,21 @@ def check_raw_files(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     count = inventory.count()
     if count == 0:
         raise NoRawDataError(f"no raw data files under {root}")
+    log.info("found %d raw data files under %s", count, root)
     return inventory, count
 
 
+def layout_folders(spark: SparkSession, root: str) -> list[str]:
+    """The immediate sub-folders of a landing folder, one per header layout (hidden ones skipped)."""
+    base = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(
+        status.getPath().toString()
+        for status in fs.listStatus(base)
+        if status.isDirectory() and not status.getPath().getName().startswith(("_", "."))
+    )
+
+
 def layout_header(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header of the first file of a layout folder."""
     return spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(path).columns

@@ -85,3 +85,22 @@ def start_ingest(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def run_stream(
+    spark,
+    source,
+    sink: ParquetSink | JdbcSink,
+    checkpoint: str,
+    preview: bool = False,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """The live ingest job: subscribe to the message source, decode, append to the live table.
+
+    ``source`` is a :class:`flightdeck.sources.messages.KafkaSource` (topic
+    ``flight-events`` from the earliest offset) or a ``FileSource``. Restarting
+    with the same ``checkpoint`` resumes where the last run stopped.
+    """
+    from flightdeck.sources.messages import read_message_stream
+
+    return start_ingest(read_message_stream(spark, source), sink, checkpoint, preview=preview, available_now=available_now)

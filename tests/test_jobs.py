@@ -151,3 +151,13 @@ def test_empty_landing_folder_fails(spark):
 def test_message_schema_matches_table(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/flight_messages.parquet")
     assert [f.name for f in table.schema.fields] == [f.name for f in MESSAGE_SCHEMA.fields]
+
+
+def test_command_line_stream_once(spark, sf0001):
+    from flightdeck.__main__ import main
+
+    work = tempfile.mkdtemp(prefix="cli-stream-")
+    main(["stream", "--files", sf0001, "--glob", "flight_messages.parquet", "--out", f"{work}/live",
+          "--checkpoint", f"{work}/ckpt", "--once"])
+    expected = spark.read.parquet(f"{sf0001}/flight_messages.parquet").count()
+    assert spark.read.schema(EVENT_SCHEMA).parquet(f"{work}/live").count() == expected

@@ -223,6 +223,35 @@ def aircraft_delay_chain(enriched: DataFrame) -> DataFrame:
     )
 
 
+def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per airline: how often a late inbound aircraft carries its delay into the next leg.
+
+    Over legs after an aircraft's first of the day (see
+    :func:`aircraft_delay_chain`): legs; late_inbound_legs whose previous leg
+    arrived ``late_minutes`` or more late; propagated_legs among those that
+    report late-aircraft delay minutes; propagation_rate_pct =
+    propagated / late inbound; avg_late_aircraft_min over late-inbound legs
+    (NULL minutes skipped).
+    """
+    chain = aircraft_delay_chain(enriched).filter(F.col("leg_no") > 1)
+    late_inbound = F.coalesce(F.col("prev_arr_delay_min") >= late_minutes, F.lit(False))
+    propagated = late_inbound & F.coalesce(F.col("late_aircraft_min") > 0, F.lit(False))
+    counts = chain.groupBy("Reporting_Airline").agg(
+        flights().alias("legs"),
+        F.count_if(late_inbound).alias("late_inbound_legs"),
+        F.count_if(propagated).alias("propagated_legs"),
+        avg2(F.when(late_inbound, F.col("late_aircraft_min"))).alias("avg_late_aircraft_min"),
+    )
+    return counts.select(
+        "Reporting_Airline",
+        "legs",
+        "late_inbound_legs",
+        "propagated_legs",
+        safe_pct(F.col("propagated_legs"), F.col("late_inbound_legs")).alias("propagation_rate_pct"),
+        "avg_late_aircraft_min",
+    )
+
+
 def _leg_order() -> list:
     return [F.asc_nulls_last(c) for c in ["CRSDepTime", "Origin", "Dest", "Flight_Number_Reporting_Airline", "Reporting_Airline"]]
 

@@ -300,6 +300,20 @@ TAIL_TURNAROUND_MINUTES_SQL = ENRICHED + f"""SELECT * FROM (
     Dest ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST, Reporting_Airline ASC NULLS LAST))
 WHERE leg_no > 1"""
 
+DELAY_PROPAGATION_BY_AIRLINE_SQL = ENRICHED + f""", chain AS (
+  SELECT Reporting_Airline, row_number() OVER w AS leg_no, lag(ArrDelayMinutes) OVER w AS prev_arr, LateAircraftDelay AS late_aircraft
+  FROM enriched WHERE Tail_Number IS NOT NULL AND FlightDateParsed IS NOT NULL
+  WINDOW w AS (PARTITION BY Tail_Number, FlightDateParsed ORDER BY CRSDepTime ASC NULLS LAST, Origin ASC NULLS LAST,
+    Dest ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST, Reporting_Airline ASC NULLS LAST)
+), legs AS (
+  SELECT *, coalesce(prev_arr >= 15, false) AS late_in FROM chain WHERE leg_no > 1)
+SELECT Reporting_Airline, CAST(count(*) AS BIGINT) AS legs,
+  CAST(sum(CASE WHEN late_in THEN 1 ELSE 0 END) AS BIGINT) AS late_inbound_legs,
+  CAST(sum(CASE WHEN late_in AND coalesce(late_aircraft > 0, false) THEN 1 ELSE 0 END) AS BIGINT) AS propagated_legs,
+  {_pct("sum(CASE WHEN late_in AND coalesce(late_aircraft > 0, false) THEN 1 ELSE 0 END)", "sum(CASE WHEN late_in THEN 1 ELSE 0 END)")} AS propagation_rate_pct,
+  {_avg("CASE WHEN late_in THEN late_aircraft END")} AS avg_late_aircraft_min
+FROM legs GROUP BY Reporting_Airline"""
+
 AIRPORT_BUSIEST_DAY_SQL = ENRICHED + """, d AS (
   SELECT Origin, FlightDateParsed, count(*) AS n FROM enriched WHERE FlightDateParsed IS NOT NULL GROUP BY Origin, FlightDateParsed)
 SELECT Origin, arg_max(FlightDateParsed, (n, -epoch(FlightDateParsed))) AS busiest_date, CAST(max(n) AS BIGINT) AS departures,

@@ -23,6 +23,7 @@ CASES = [
     ("tail_daily_utilization", q.tail_daily_utilization, sql.TAIL_DAILY_UTILIZATION_SQL),
     ("aircraft_delay_chain", q.aircraft_delay_chain, sql.AIRCRAFT_DELAY_CHAIN_SQL),
     ("tail_turnaround_minutes", q.tail_turnaround_minutes, sql.TAIL_TURNAROUND_MINUTES_SQL),
+    ("delay_propagation_by_airline", q.delay_propagation_by_airline, sql.DELAY_PROPAGATION_BY_AIRLINE_SQL),
     ("airport_busiest_day", q.airport_busiest_day, sql.AIRPORT_BUSIEST_DAY_SQL),
     ("airline_cumulative_flights", q.airline_cumulative_flights, sql.AIRLINE_CUMULATIVE_FLIGHTS_SQL),
     ("hourly_departure_delay", q.hourly_departure_delay, sql.HOURLY_DEPARTURE_DELAY_SQL),

@@ -57,17 +57,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
     numbers give NULL while the other fields survive). ``event_time`` is the
     zone-less ``yyyy-MM-dd[T ]HH:mm:ss[.f]`` text read as UTC, else NULL.
     """
-    text = message_text(F.col("value"))
-    parsed = F.from_json(text, WIRE_SCHEMA, JSON_OPTIONS)
-    ok = _object_shaped(text)
-    return messages.select(parsed.alias("_e"), ok.alias("_ok")).select(
-        *[F.when(F.col("_ok"), F.col(f"_e.{c}")).alias(c) for c in EVENT_COLUMNS[:-1]],
-        F.when(F.col("_ok"), utc_datetime(F.col("_e.event_time"))).alias("event_time"),
-    )
+    return decode_with_metadata(messages, keep=())
 
 
 def decode_with_metadata(messages: DataFrame, keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
-    """Decoded events with message columns (for example the broker timestamp) carried along."""
+    """Decoded events with message columns (for example the broker timestamp) carried in front."""
     text = message_text(F.col("value"))
     parsed = F.from_json(text, WIRE_SCHEMA, JSON_OPTIONS)
     ok = _object_shaped(text)

@@ -2,8 +2,8 @@
 
 All reports aggregate first and only then apply windows, so every window
 runs over a small aggregated table (one row per group), never over raw
-flights; the exception is :func:`aircraft_delay_chain`, whose windows are
-one aircraft-day each.
+flights; the exceptions are the aircraft-day chains, which use the
+skew-balanced :func:`flightdeck.operators.sequences.ordered_chain`.
 """
 
 from __future__ import annotations
@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import avg2, delayed, flights, safe_pct
 from flightdeck.functions.parsing import clock_hour, clock_minutes
+from flightdeck.operators.sequences import HOT_GROUP_ROWS, ordered_chain
 from flightdeck.schemas import FLIGHT_KEY
 
 MONTHS = list(range(1, 13))
 
+# An aircraft-day, and the order of its legs.
+AIRCRAFT_DAY = ["Tail_Number", "FlightDateParsed"]
+LEG_ORDER = ["CRSDepTime", "Origin", "Dest", "Flight_Number_Reporting_Airline", "Reporting_Airline"]
+
 
 def airline_month_delay_matrix(enriched: DataFrame) -> DataFrame:
     """Delay rate per airline (rows) and calendar month over all years (columns m01..m12).
@@ -204,26 +209,35 @@ def tail_daily_utilization(enriched: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_delay_chain(enriched: DataFrame) -> DataFrame:
+def aircraft_delay_chain(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per leg of an aircraft-day: leg number, previous leg's arrival delay and this leg's late-aircraft delay.
 
-    The window partitions are single aircraft-days (a handful of legs), so
-    they stay small however large the table grows.
+    Legs are chained per (Tail_Number, FlightDateParsed) with
+    :func:`flightdeck.operators.sequences.ordered_chain`: a plain window for
+    ordinary aircraft-days, range-partitioned slices for any abnormally
+    large group (for example a placeholder tail number).
     """
-    legs = enriched.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDateParsed").isNotNull())
-    day = Window.partitionBy("Tail_Number", "FlightDateParsed").orderBy(
-        *[F.asc_nulls_last(c) for c in ["CRSDepTime", "Origin", "Dest", "Flight_Number_Reporting_Airline", "Reporting_Airline"]]
+    legs = enriched.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDateParsed").isNotNull()).select(
+        *FLIGHT_KEY, "Tail_Number", "FlightDateParsed", "ArrDelayMinutes", "LateAircraftDelay"
+    )
+    chained = ordered_chain(
+        legs,
+        AIRCRAFT_DAY,
+        LEG_ORDER,
+        {"prev_arr_delay_min": F.col("ArrDelayMinutes")},
+        position="leg_no",
+        hot_rows=hot_rows,
     )
-    return legs.select(
+    return chained.select(
         *FLIGHT_KEY,
         "Tail_Number",
-        F.row_number().over(day).cast("int").alias("leg_no"),
-        F.lag("ArrDelayMinutes").over(day).alias("prev_arr_delay_min"),
+        "leg_no",
+        "prev_arr_delay_min",
         F.col("LateAircraftDelay").alias("late_aircraft_min"),
     )
 
 
-def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15) -> DataFrame:
+def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per airline: how often a late inbound aircraft carries its delay into the next leg.
 
     Over legs after an aircraft's first of the day (see
@@ -233,7 +247,7 @@ def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15) ->
     propagated / late inbound; avg_late_aircraft_min over late-inbound legs
     (NULL minutes skipped).
     """
-    chain = aircraft_delay_chain(enriched).filter(F.col("leg_no") > 1)
+    chain = aircraft_delay_chain(enriched, hot_rows).filter(F.col("leg_no") > 1)
     late_inbound = F.coalesce(F.col("prev_arr_delay_min") >= late_minutes, F.lit(False))
     propagated = late_inbound & F.coalesce(F.col("late_aircraft_min") > 0, F.lit(False))
     counts = chain.groupBy("Reporting_Airline").agg(
@@ -252,11 +266,7 @@ def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15) ->
     )
 
 
-def _leg_order() -> list:
-    return [F.asc_nulls_last(c) for c in ["CRSDepTime", "Origin", "Dest", "Flight_Number_Reporting_Airline", "Reporting_Airline"]]
-
-
-def tail_turnaround_minutes(enriched: DataFrame) -> DataFrame:
+def tail_turnaround_minutes(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per leg after an aircraft's first of the day: scheduled ground minutes since the previous leg's arrival.
 
     Legs of one (Tail_Number, FlightDateParsed) are ordered as in
@@ -264,18 +274,26 @@ def tail_turnaround_minutes(enriched: DataFrame) -> DataFrame:
     the previous leg's CRSArrTime, both as minutes after midnight (NULL when
     either is not a 1-4 digit clock; negative when the previous arrival is
     scheduled after midnight). same_airport tells whether this leg departs
-    where the previous one arrived. Windows are single aircraft-days.
+    where the previous one arrived.
     """
-    legs = enriched.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDateParsed").isNotNull())
-    day = Window.partitionBy("Tail_Number", "FlightDateParsed").orderBy(*_leg_order())
-    chained = legs.select(
+    legs = enriched.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDateParsed").isNotNull()).select(
+        *FLIGHT_KEY, "Tail_Number", "FlightDateParsed", "CRSArrTime"
+    )
+    chained = ordered_chain(
+        legs,
+        AIRCRAFT_DAY,
+        LEG_ORDER,
+        {"_prev_arr_min": clock_minutes(F.col("CRSArrTime")), "_prev_dest": F.col("Dest")},
+        position="leg_no",
+        hot_rows=hot_rows,
+    )
+    return chained.filter(F.col("leg_no") > 1).select(
         *FLIGHT_KEY,
         "Tail_Number",
-        F.row_number().over(day).cast("int").alias("leg_no"),
-        (clock_minutes(F.col("CRSDepTime")) - F.lag(clock_minutes(F.col("CRSArrTime"))).over(day)).alias("turnaround_min"),
-        (F.col("Origin") == F.lag("Dest").over(day)).alias("same_airport"),
+        "leg_no",
+        (clock_minutes(F.col("CRSDepTime")) - F.col("_prev_arr_min")).alias("turnaround_min"),
+        (F.col("Origin") == F.col("_prev_dest")).alias("same_airport"),
     )
-    return chained.filter(F.col("leg_no") > 1)
 
 
 def airport_busiest_day(enriched: DataFrame) -> DataFrame:

@@ -66,13 +66,16 @@ def layout_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(path).columns
 
 
-def read_layout(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_layout(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Read every CSV file of one header layout as text columns, never inferring types.
 
     The declared layout (``columns``, by default the header of the layout's
     first file) is checked against every file's header
     (``enforceSchema=false``), so a file whose header differs fails the read
     instead of having its columns silently matched by position.
+
+    ``multi_line`` accepts quoted fields with line breaks; it makes each file
+    a single split, so it is off by default (the exports have none).
     """
     columns = columns or layout_header(spark, path)
     return (
@@ -81,11 +84,14 @@ def read_layout(spark: SparkSession, path: str, columns: list[str] | None = None
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
         .option("mode", "FAILFAST")
+        .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
 
 
-def read_raw_flights(spark: SparkSession, layouts: Iterable[str | tuple[str, list[str]]]) -> DataFrame:
+def read_raw_flights(
+    spark: SparkSession, layouts: Iterable[str | tuple[str, list[str]]], multi_line: bool = False
+) -> DataFrame:
     """Read raw flight CSV of several header layouts, combined by column name.
 
     Each layout is a folder path, or ``(path, columns)`` to declare its
@@ -95,7 +101,7 @@ def read_raw_flights(spark: SparkSession, layouts: Iterable[str | tuple[str, lis
     frames = []
     for layout in layouts:
         path, columns = (layout, None) if isinstance(layout, str) else layout
-        frames.append(read_layout(spark, path, columns))
+        frames.append(read_layout(spark, path, columns, multi_line))
     seen = {c for f in frames for c in f.columns}
     missing = [c for c in FLIGHT_COLUMNS if c not in seen]
     if missing:

@@ -161,3 +161,14 @@ def test_command_line_stream_once(spark, sf0001):
           "--checkpoint", f"{work}/ckpt", "--once"])
     expected = spark.read.parquet(f"{sf0001}/flight_messages.parquet").count()
     assert spark.read.schema(EVENT_SCHEMA).parquet(f"{work}/live").count() == expected
+
+
+def test_multi_line_fields_when_asked(spark):
+    root = tempfile.mkdtemp(prefix="multiline-")
+    os.makedirs(f"{root}/cur")
+    values = [f"{c}-v" for c in FLIGHT_COLUMNS]
+    values[FLIGHT_COLUMNS.index("OriginCityName")] = '"Two\nLines, ST"'
+    with open(f"{root}/cur/a.csv", "w") as handle:
+        handle.write(",".join(FLIGHT_COLUMNS) + "\n" + ",".join(values) + "\n")
+    rows = raw_files.read_raw_flights(spark, [f"{root}/cur"], multi_line=True).collect()
+    assert len(rows) == 1 and rows[0]["OriginCityName"] == "Two\nLines, ST"

@@ -296,6 +296,39 @@ def tail_turnaround_minutes(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS)
     )
 
 
+# Order of a route's flights: date, scheduled departure, then the rest of the flight key.
+ROUTE_ORDER = ["FlightDateParsed", "CRSDepTime", "Reporting_Airline", "Flight_Number_Reporting_Airline", "FlightDate"]
+
+
+def route_on_time_streaks(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Per directional route (Origin, Dest): flights, on-time flights and the longest run of consecutive on-time flights.
+
+    On time means DelayCategory 'OnTime' (flown, arrival known, under 15
+    minutes late). Flights are ordered by date (unparsable dates last),
+    scheduled departure, airline, flight number and date text. Gaps and
+    islands: a flight's position among all the route's flights minus its
+    position among the route's on-time flights is constant along a run, so
+    runs are groups of that difference. Both positions come from
+    :func:`flightdeck.operators.sequences.ordered_chain`, so a route holding
+    a large share of all flights is still spread over many tasks.
+    """
+    route = ["Origin", "Dest"]
+    flights_ = enriched.select(*route, *ROUTE_ORDER, (F.col("DelayCategory") == "OnTime").alias("on_time"))
+    everyone = ordered_chain(flights_, route, ROUTE_ORDER, {}, position="_all", hot_rows=hot_rows)
+    on_time = ordered_chain(
+        everyone.filter(F.col("on_time")), route, ROUTE_ORDER, {}, position="_on", hot_rows=hot_rows
+    )
+    runs = on_time.groupBy(*route, (F.col("_all") - F.col("_on")).alias("_run")).agg(F.count(F.lit(1)).alias("_len"))
+    longest = runs.groupBy(*route).agg(F.max("_len").alias("longest_on_time_streak"))
+    totals = flights_.groupBy(*route).agg(flights().alias("flights"), F.count_if(F.col("on_time")).alias("on_time_flights"))
+    return totals.join(longest, route, "left").select(
+        *route,
+        "flights",
+        "on_time_flights",
+        F.coalesce(F.col("longest_on_time_streak"), F.lit(0)).alias("longest_on_time_streak"),
+    )
+
+
 def airport_busiest_day(enriched: DataFrame) -> DataFrame:
     """Per origin: the date with the most departures (earliest on ties), that count and active days."""
     daily = (

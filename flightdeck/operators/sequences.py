@@ -82,16 +82,16 @@ def ordered_chain(
         F.row_number().over(by_slice).alias("_local"),
         *[F.lag(F.col(v)).over(by_slice).alias(f"_lp_{v}") for v in values],
     )
-    slices = ranged.groupBy("_slice", *group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct(*[F.col(v) for v in values]), _order_key(order)).alias("_last"),
-    )
+    summary = [F.count(F.lit(1)).alias("_n")]
+    if values:
+        summary.append(F.max_by(F.struct(*[F.col(v) for v in values]), _order_key(order)).alias("_last"))
+    slices = ranged.groupBy("_slice", *group).agg(*summary)
     earlier = Window.partitionBy(*group).orderBy("_slice")
     slices = slices.select(
         "_slice",
         *group,
         F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_last").over(earlier).alias("_prev"),
+        *([F.lag("_last").over(earlier).alias("_prev")] if values else []),
     )
     stitched = local.join(F.broadcast(slices), ["_slice", *group]).select(
         "*",

@@ -207,6 +207,7 @@ tail_daily_utilization = _enriched_report(flight_analytics.tail_daily_utilizatio
 aircraft_delay_chain = _enriched_report(flight_analytics.aircraft_delay_chain)
 tail_turnaround_minutes = _enriched_report(flight_analytics.tail_turnaround_minutes)
 delay_propagation_by_airline = _enriched_report(flight_analytics.delay_propagation_by_airline)
+route_on_time_streaks = _enriched_report(flight_analytics.route_on_time_streaks)
 airport_busiest_day = _enriched_report(flight_analytics.airport_busiest_day)
 airline_cumulative_flights = _enriched_report(flight_analytics.airline_cumulative_flights)
 hourly_departure_delay = _enriched_report(flight_analytics.hourly_departure_delay)

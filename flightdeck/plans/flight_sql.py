@@ -314,6 +314,23 @@ SELECT Reporting_Airline, CAST(count(*) AS BIGINT) AS legs,
   {_avg("CASE WHEN late_in THEN late_aircraft END")} AS avg_late_aircraft_min
 FROM legs GROUP BY Reporting_Airline"""
 
+ROUTE_ON_TIME_STREAKS_SQL = ENRICHED + """, f AS (
+  SELECT Origin, Dest, DelayCategory = 'OnTime' AS on_time,
+    row_number() OVER (PARTITION BY Origin, Dest ORDER BY FlightDateParsed ASC NULLS LAST, CRSDepTime ASC NULLS LAST,
+      Reporting_Airline ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST, FlightDate ASC NULLS LAST) AS p_all,
+    row_number() OVER (PARTITION BY Origin, Dest, DelayCategory = 'OnTime' ORDER BY FlightDateParsed ASC NULLS LAST,
+      CRSDepTime ASC NULLS LAST, Reporting_Airline ASC NULLS LAST, Flight_Number_Reporting_Airline ASC NULLS LAST,
+      FlightDate ASC NULLS LAST) AS p_same
+  FROM enriched
+), runs AS (
+  SELECT Origin, Dest, count(*) AS len FROM f WHERE on_time GROUP BY Origin, Dest, p_all - p_same
+), longest AS (SELECT Origin, Dest, max(len) AS streak FROM runs GROUP BY Origin, Dest)
+SELECT t.Origin, t.Dest, t.flights, t.on_time_flights, CAST(coalesce(l.streak, 0) AS BIGINT) AS longest_on_time_streak
+FROM (SELECT Origin, Dest, CAST(count(*) AS BIGINT) AS flights,
+        CAST(sum(CASE WHEN DelayCategory = 'OnTime' THEN 1 ELSE 0 END) AS BIGINT) AS on_time_flights
+      FROM enriched GROUP BY Origin, Dest) t
+LEFT JOIN longest l ON t.Origin = l.Origin AND t.Dest = l.Dest"""
+
 AIRPORT_BUSIEST_DAY_SQL = ENRICHED + """, d AS (
   SELECT Origin, FlightDateParsed, count(*) AS n FROM enriched WHERE FlightDateParsed IS NOT NULL GROUP BY Origin, FlightDateParsed)
 SELECT Origin, arg_max(FlightDateParsed, (n, -epoch(FlightDateParsed))) AS busiest_date, CAST(max(n) AS BIGINT) AS departures,

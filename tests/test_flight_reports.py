@@ -24,6 +24,7 @@ CASES = [
     ("aircraft_delay_chain", q.aircraft_delay_chain, sql.AIRCRAFT_DELAY_CHAIN_SQL),
     ("tail_turnaround_minutes", q.tail_turnaround_minutes, sql.TAIL_TURNAROUND_MINUTES_SQL),
     ("delay_propagation_by_airline", q.delay_propagation_by_airline, sql.DELAY_PROPAGATION_BY_AIRLINE_SQL),
+    ("route_on_time_streaks", q.route_on_time_streaks, sql.ROUTE_ON_TIME_STREAKS_SQL),
     ("airport_busiest_day", q.airport_busiest_day, sql.AIRPORT_BUSIEST_DAY_SQL),
     ("airline_cumulative_flights", q.airline_cumulative_flights, sql.AIRLINE_CUMULATIVE_FLIGHTS_SQL),
     ("hourly_departure_delay", q.hourly_departure_delay, sql.HOURLY_DEPARTURE_DELAY_SQL),

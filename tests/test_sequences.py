@@ -49,7 +49,11 @@ def test_chain_matches_brute_force(skewed_rows, hot_rows):
 
 def test_aircraft_chains_agree_on_both_paths(spark, sf0001):
     enriched = q.enriched_input(spark, sf0001)
-    for report in (flight_analytics.aircraft_delay_chain, flight_analytics.tail_turnaround_minutes):
+    for report in (
+        flight_analytics.aircraft_delay_chain,
+        flight_analytics.tail_turnaround_minutes,
+        flight_analytics.route_on_time_streaks,
+    ):
         plain = sorted(map(tuple, report(enriched).collect()), key=str)
         balanced = sorted(map(tuple, report(enriched, hot_rows=1).collect()), key=str)
         assert plain == balanced

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import cleaning
 from flightdeck.schemas import FLIGHT_COLUMNS
+from flightdeck.sources.tables import remove_own_folder
 
 PARTITION_COLUMN = "flight_month"
 BATCH_COLUMN = "landing_batch"
@@ -112,6 +113,8 @@ def merge_batch(
     staging = f"{staging_root.rstrip('/')}/{batch}-{uuid.uuid4().hex[:8]}"
     deduped.write.mode("overwrite").parquet(staging)
     _write_partitions(spark.read.parquet(staging), table_path)
+    # The staged copy was made by this call and is fully written out now.
+    remove_own_folder(spark, staging)
 
 
 def incremental_flight_merge(
@@ -131,7 +134,7 @@ def incremental_flight_merge(
     staging_root = f"{root.rstrip('/')}/_staging"
     # Land the typed rows once, partitioned by landing month, so each batch
     # below reads only its own partition.
-    landed_path = f"{root.rstrip('/')}/_landed"
+    landed_path = f"{root.rstrip('/')}/_landed-{uuid.uuid4().hex[:8]}"
     (
         cleaning.typed_flights(raw, carry=("source_file",))
         .withColumn("_landing", F.coalesce(landing_month(F.col("source_file")), F.lit(0)))
@@ -151,4 +154,5 @@ def incremental_flight_merge(
     for month in later:
         batch = flights.filter(F.col("_landing") == month).drop("_landing")
         merge_batch(spark, batch, table_path, quarantine_path, f"m{month}", staging_root)
+    remove_own_folder(spark, landed_path)
     return spark.read.parquet(table_path).select(*FLIGHT_COLUMNS)

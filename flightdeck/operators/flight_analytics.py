@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import avg2, delayed, flights, safe_pct
 from flightdeck.functions.parsing import clock_hour, clock_minutes
-from flightdeck.operators.sequences import HOT_GROUP_ROWS, ordered_chain
+from flightdeck.operators.sequences import ordered_chain
 from flightdeck.schemas import FLIGHT_KEY
 
 MONTHS = list(range(1, 13))
@@ -209,7 +209,7 @@ def tail_daily_utilization(enriched: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_delay_chain(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def aircraft_delay_chain(enriched: DataFrame) -> DataFrame:
     """Per leg of an aircraft-day: leg number, previous leg's arrival delay and this leg's late-aircraft delay.
 
     Legs are chained per (Tail_Number, FlightDateParsed) with
@@ -226,7 +226,6 @@ def aircraft_delay_chain(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) ->
         LEG_ORDER,
         {"prev_arr_delay_min": F.col("ArrDelayMinutes")},
         position="leg_no",
-        hot_rows=hot_rows,
     )
     return chained.select(
         *FLIGHT_KEY,
@@ -237,7 +236,7 @@ def aircraft_delay_chain(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) ->
     )
 
 
-def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15) -> DataFrame:
     """Per airline: how often a late inbound aircraft carries its delay into the next leg.
 
     Over legs after an aircraft's first of the day (see
@@ -247,7 +246,7 @@ def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15, ho
     propagated / late inbound; avg_late_aircraft_min over late-inbound legs
     (NULL minutes skipped).
     """
-    chain = aircraft_delay_chain(enriched, hot_rows).filter(F.col("leg_no") > 1)
+    chain = aircraft_delay_chain(enriched).filter(F.col("leg_no") > 1)
     late_inbound = F.coalesce(F.col("prev_arr_delay_min") >= late_minutes, F.lit(False))
     propagated = late_inbound & F.coalesce(F.col("late_aircraft_min") > 0, F.lit(False))
     counts = chain.groupBy("Reporting_Airline").agg(
@@ -266,7 +265,7 @@ def delay_propagation_by_airline(enriched: DataFrame, late_minutes: int = 15, ho
     )
 
 
-def tail_turnaround_minutes(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def tail_turnaround_minutes(enriched: DataFrame) -> DataFrame:
     """Per leg after an aircraft's first of the day: scheduled ground minutes since the previous leg's arrival.
 
     Legs of one (Tail_Number, FlightDateParsed) are ordered as in
@@ -285,7 +284,6 @@ def tail_turnaround_minutes(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS)
         LEG_ORDER,
         {"_prev_arr_min": clock_minutes(F.col("CRSArrTime")), "_prev_dest": F.col("Dest")},
         position="leg_no",
-        hot_rows=hot_rows,
     )
     return chained.filter(F.col("leg_no") > 1).select(
         *FLIGHT_KEY,
@@ -300,7 +298,7 @@ def tail_turnaround_minutes(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS)
 ROUTE_ORDER = ["FlightDateParsed", "CRSDepTime", "Reporting_Airline", "Flight_Number_Reporting_Airline", "FlightDate"]
 
 
-def route_on_time_streaks(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def route_on_time_streaks(enriched: DataFrame) -> DataFrame:
     """Per directional route (Origin, Dest): flights, on-time flights and the longest run of consecutive on-time flights.
 
     On time means DelayCategory 'OnTime' (flown, arrival known, under 15
@@ -314,9 +312,9 @@ def route_on_time_streaks(enriched: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -
     """
     route = ["Origin", "Dest"]
     flights_ = enriched.select(*route, *ROUTE_ORDER, (F.col("DelayCategory") == "OnTime").alias("on_time"))
-    everyone = ordered_chain(flights_, route, ROUTE_ORDER, {}, position="_all", hot_rows=hot_rows)
+    everyone = ordered_chain(flights_, route, ROUTE_ORDER, {}, position="_all")
     on_time = ordered_chain(
-        everyone.filter(F.col("on_time")), route, ROUTE_ORDER, {}, position="_on", hot_rows=hot_rows
+        everyone.filter(F.col("on_time")), route, ROUTE_ORDER, {}, position="_on"
     )
     runs = on_time.groupBy(*route, (F.col("_all") - F.col("_on")).alias("_run")).agg(F.count(F.lit(1)).alias("_len"))
     longest = runs.groupBy(*route).agg(F.max("_len").alias("longest_on_time_streak"))

@@ -1,20 +1,12 @@
-"""Ordered chains within groups (row number and previous-row values) that stay balanced under skew.
-
-A window partitioned by a group key runs each group in one task. That is
-right for ordinary groups (an aircraft-day has a handful of legs) but one
-abnormally large group, such as a placeholder tail number shared by a third
-of all rows, would land in a single task. :func:`ordered_chain` counts rows
-per group first:
-
-* ordinary groups use the plain window;
-* groups above ``hot_rows`` rows (there can be at most ``rows / hot_rows``
-  of them, so their list is small) are range-partitioned by (group, order):
-  each range slice is one bounded task, numbered and chained locally, and a
-  small per-slice summary (row count and last row, at most hot groups x
-  partitions rows, broadcast) supplies each slice's row offset and the
-  previous row of its first row.
-
-Both paths give identical results when the (group, order) key is unique.
+"""Ordered chains within groups (row number and previous-row values), balanced whatever the group sizes.
+
+A window partitioned by a group key runs each group in one task, so one large
+group, such as a placeholder tail number shared by a third of all rows, would
+land in a single task. :func:`ordered_chain` range-partitions all rows by
+(group, order) into slices instead and numbers each slice by itself. Only a
+slice's first and last group can go on in a neighbouring slice; their row
+counts and last rows, at most two rows a slice, give the offsets and previous
+values that join the slices.
 """
 
 from __future__ import annotations
@@ -24,9 +16,6 @@ from pyspark.sql import functions as F
 
 from flightdeck.session import checkpoint_dir
 
-# Largest group that one task numbers with a plain window.
-HOT_GROUP_ROWS = 1_000_000
-
 
 def _order(columns: list[str]) -> list[Column]:
     return [F.asc_nulls_last(c) for c in columns]
@@ -38,67 +27,51 @@ def _order_key(columns: list[str]) -> Column:
 
 
 def ordered_chain(
-    rows: DataFrame,
-    group: list[str],
-    order: list[str],
-    previous: dict[str, Column],
-    position: str = "position",
-    hot_rows: int = HOT_GROUP_ROWS,
+    rows: DataFrame, group: list[str], order: list[str], previous: dict[str, Column], position: str = "position"
 ) -> DataFrame:
     """``rows`` plus the 1-based ``position`` within its group (by ``order``, NULLs last) and,
     for each ``name -> expr`` in ``previous``, column ``name`` = ``expr`` on the previous row.
 
     The (group, order) columns should identify a row, so the order is total.
-    The input is checkpointed once because it is read by the group count and
-    by the chaining pass.
+    The slices are checkpointed, so that numbering and stitching see the same
+    ones.
     """
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(rows.sparkSession)
     values = {f"_v_{name}": expr for name, expr in previous.items()}
-    staged = rows.withColumns(values).checkpoint()
-
-    sizes = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    # At most rows / hot_rows groups qualify, so this list is bounded.
-    hot = sizes.filter(F.col("_rows") > hot_rows).select(*group).collect()
-
-    by_group = Window.partitionBy(*group).orderBy(*_order(order))
-    plain_cols = [F.row_number().over(by_group).cast("int").alias(position)] + [
-        F.lag(F.col(v)).over(by_group).alias(name) for v, name in zip(values, previous)
-    ]
-    output = [c for c in rows.columns] + [position] + list(previous)
-    if not hot:
-        return staged.select("*", *plain_cols).select(*output)
-
-    hot_keys = spark.createDataFrame(hot, sizes.select(*group).schema)
-    ordinary = staged.join(F.broadcast(hot_keys), group, "left_anti").select("*", *plain_cols).select(*output)
-
-    heavy = staged.join(F.broadcast(hot_keys), group, "left_semi")
-    ranged = heavy.repartitionByRange(spark.sparkContext.defaultParallelism, *_order(group + order)).withColumn(
-        "_slice", F.spark_partition_id()
+    sliced = (
+        rows.withColumns({**values, "_group": _order_key(group)})
+        .repartitionByRange(*_order(group + order))
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
     )
-    by_slice = Window.partitionBy("_slice", *group).orderBy(*_order(order))
-    local = ranged.select(
-        "*",
-        F.row_number().over(by_slice).alias("_local"),
-        *[F.lag(F.col(v)).over(by_slice).alias(f"_lp_{v}") for v in values],
+    by_slice = Window.partitionBy("_slice", "_group").orderBy(*_order(order))
+    local = sliced.select(
+        "*", F.row_number().over(by_slice).alias("_local"), *[F.lag(F.col(v)).over(by_slice).alias(f"_lp_{v}") for v in values]
+    )
+
+    borders = (
+        sliced.groupBy("_slice")
+        .agg(F.min("_group").alias("first"), F.max("_group").alias("last"))
+        .select("_slice", F.explode(F.array_distinct(F.array("first", "last"))).alias("_group"))
     )
-    summary = [F.count(F.lit(1)).alias("_n")]
-    if values:
-        summary.append(F.max_by(F.struct(*[F.col(v) for v in values]), _order_key(order)).alias("_last"))
-    slices = ranged.groupBy("_slice", *group).agg(*summary)
-    earlier = Window.partitionBy(*group).orderBy("_slice")
-    slices = slices.select(
-        "_slice",
-        *group,
-        F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        *([F.lag("_last").over(earlier).alias("_prev")] if values else []),
+    last_row = F.struct(F.lit(1).alias("_any"), *[F.col(v) for v in values])
+    earlier = Window.partitionBy("_group").orderBy("_slice")
+    stitches = (
+        sliced.join(F.broadcast(borders), ["_slice", "_group"])
+        .groupBy("_slice", "_group")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max_by(last_row, _order_key(order)).alias("_last"))
+        .select(
+            "_slice",
+            "_group",
+            F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+            F.lag("_last").over(earlier).alias("_prev"),
+        )
     )
-    stitched = local.join(F.broadcast(slices), ["_slice", *group]).select(
-        "*",
-        (F.col("_local") + F.col("_offset")).cast("int").alias(position),
+    return local.join(F.broadcast(stitches), ["_slice", "_group"], "left").select(
+        *rows.columns,
+        (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int").alias(position),
         *[
             F.when(F.col("_local") == 1, F.col(f"_prev.{v}")).otherwise(F.col(f"_lp_{v}")).alias(name)
             for v, name in zip(values, previous)
         ],
     )
-    return ordinary.unionByName(stitched.select(*output))

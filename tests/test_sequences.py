@@ -1,4 +1,4 @@
-"""Ordered chains: the skew-balanced path equals the plain window and a brute-force chain."""
+"""Ordered chains equal a brute-force chain, and number one very large group rightly."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from flightdeck.operators import flight_analytics
 from flightdeck.operators.sequences import ordered_chain
-from flightdeck.plans import flight_queries as q
 
 
 def brute_force(rows):
@@ -39,21 +37,27 @@ def skewed_rows(spark):
     return rows, spark.createDataFrame(rows, "g string, o1 int, o2 int, v double")
 
 
-@pytest.mark.parametrize("hot_rows", [5, 50, 10**9])
-def test_chain_matches_brute_force(skewed_rows, hot_rows):
+def test_chain_matches_brute_force(skewed_rows):
     rows, df = skewed_rows
-    chained = ordered_chain(df, ["g"], ["o1", "o2"], {"prev_v": F.col("v")}, hot_rows=hot_rows)
+    chained = ordered_chain(df, ["g"], ["o1", "o2"], {"prev_v": F.col("v")})
     got = {(r["g"], r["o1"], r["o2"]): (r["position"], r["prev_v"]) for r in chained.collect()}
     assert got == brute_force(rows)
 
 
-def test_aircraft_chains_agree_on_both_paths(spark, sf0001):
-    enriched = q.enriched_input(spark, sf0001)
-    for report in (
-        flight_analytics.aircraft_delay_chain,
-        flight_analytics.tail_turnaround_minutes,
-        flight_analytics.route_on_time_streaks,
-    ):
-        plain = sorted(map(tuple, report(enriched).collect()), key=str)
-        balanced = sorted(map(tuple, report(enriched, hot_rows=1).collect()), key=str)
-        assert plain == balanced
+def test_one_large_group_is_numbered_once(spark):
+    """One group of 250,000 rows, cut into many slices, beside small groups and a NULL group."""
+    n = 250_000
+    group = F.when(F.col("id") < n, F.lit("HOT")).when(F.col("id") % 7 == 0, None).otherwise(F.col("id").cast("string"))
+    df = spark.range(n + 1000).select(group.alias("g"), ((F.col("id") * 7919) % 1_000_003).alias("o"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chained = ordered_chain(df, ["g"], ["o"], {"before": F.col("o")})
+        hot = chained.where("g = 'HOT'").orderBy("position").toPandas()
+        others = chained.where("g is null").orderBy("position").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for found in (hot, others):
+        assert found["position"].tolist() == list(range(1, len(found) + 1))
+        assert found["o"].is_monotonic_increasing
+        assert found["before"].tolist()[1:] == found["o"].tolist()[:-1]
+    assert len(hot) == n

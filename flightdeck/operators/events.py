@@ -37,16 +37,20 @@ _SYNTAX_PROBE = T.StructType([T.StructField("_corrupt_record", T.StringType())])
 # Text shaped like one JSON object: optional white space, braces at both ends.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-
 
 def message_text(value: Column) -> Column:
     """Message bytes read as UTF-8 text."""
     return value.cast("string")
 
 
-def _object_shaped(text: Column) -> Column:
-    return F.coalesce(F.is_valid_utf8(text) & text.rlike(_OBJECT_SHAPE), F.lit(False))
+def _objects(text: Column, schema: T.StructType) -> Column:
+    """The objects that the text holds when read as the inside of a JSON array; NULL if it is no such text."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+
+
+def _one_object(text: Column, objects: Column) -> Column:
+    """Whether the text is exactly one JSON object, with nothing before or after it."""
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(_OBJECT_SHAPE) & (F.size(objects) == 1), F.lit(False))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -63,9 +67,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
 def decode_with_metadata(messages: DataFrame, keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Decoded events with message columns (for example the broker timestamp) carried in front."""
     text = message_text(F.col("value"))
-    parsed = F.from_json(text, WIRE_SCHEMA, JSON_OPTIONS)
-    ok = _object_shaped(text)
-    return messages.select(*keep, parsed.alias("_e"), ok.alias("_ok")).select(
+    parsed = _objects(text, WIRE_SCHEMA)
+    return messages.select(*keep, F.get(parsed, F.lit(0)).alias("_e"), _one_object(text, parsed).alias("_ok")).select(
         *keep,
         *[F.when(F.col("_ok"), F.col(f"_e.{c}")).alias(c) for c in EVENT_COLUMNS[:-1]],
         F.when(F.col("_ok"), utc_datetime(F.col("_e.event_time"))).alias("event_time"),
@@ -80,11 +83,10 @@ def parse_event_time(events: DataFrame, column: str = "event_time") -> DataFrame
 def message_problem(value: Column) -> Column:
     """``null_value``, ``empty_value`` or ``not_json`` (first that applies), else NULL for a JSON object."""
     text = message_text(value)
-    syntax = F.from_json(text, _SYNTAX_PROBE, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
     return (
         F.when(value.isNull(), "null_value")
         .when(text.rlike(r"^\s*$"), "empty_value")
-        .when(~_object_shaped(text) | syntax.isNull() | syntax["_corrupt_record"].isNotNull(), "not_json")
+        .when(~_one_object(text, _objects(text, _SYNTAX_PROBE)), "not_json")
     )
 
 
@@ -102,7 +104,9 @@ def malformed_message_report(messages: DataFrame) -> DataFrame:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Events serialised as the producer's compact JSON: seven keys in order, NULLs kept, time to the second in UTC."""
-    wall_clock = F.date_format(F.to_utc_timestamp(F.col("event_time"), F.current_timezone()), EVENT_TIME_FORMAT)
+    # Counted from the epoch without a zone, so that no hour is skipped or doubled by the session's zone.
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds("event_time"))
+    wall_clock = F.translate((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).cast("string"), " ", "T")
     payload = F.struct(
         *[F.col(c) for c in EVENT_COLUMNS[:-1]],
         wall_clock.alias("event_time"),

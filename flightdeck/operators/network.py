@@ -8,10 +8,7 @@ iteration is a join of the edge list with the state followed by a
 checkpoint folder so long loops neither grow their plans nor depend on
 executors that may be lost.
 
-In the component and hop searches the per-airport state is checkpointed
-each round and broadcast only after its row count (the number of airports,
-counted first) is checked against ``broadcast_limit``; above it, the joins
-fall back to shuffles. PageRank joins its state by shuffle (see there).
+Adaptive execution picks each join's strategy from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -21,9 +18,6 @@ from pyspark.sql import functions as F
 
 from flightdeck.session import checkpoint_dir
 
-# Largest per-airport state table that is broadcast to every task.
-BROADCAST_LIMIT = 1_000_000
-
 DAMPING = 0.85
 
 
@@ -37,11 +31,7 @@ def airport_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("code")).union(edges.select(F.col("dst").alias("code"))).distinct()
 
 
-def _small(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
-def airport_components(enriched: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def airport_components(enriched: DataFrame) -> DataFrame:
     """Connected groups of airports, edges taken as undirected.
 
     Min-label propagation: every airport starts labelled with its own code
@@ -54,15 +44,14 @@ def airport_components(enriched: DataFrame, broadcast_limit: int = BROADCAST_LIM
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.checkpoint()
     nodes = airport_nodes(edges).checkpoint()
-    n = nodes.count()
     labels = nodes.select("code", F.col("code").alias("label"))
     while True:
-        state = _small(labels, n, broadcast_limit)
+        state = labels
         offers = edges.join(state, edges["src"] == state["code"]).select(F.col("dst").alias("code"), "label")
         updated = labels.union(offers).groupBy("code").agg(F.min("label").alias("label")).checkpoint()
         changed = (
             updated.alias("u")
-            .join(_small(labels, n, broadcast_limit).alias("o"), "code")
+            .join(labels.alias("o"), "code")
             .filter(F.col("u.label") != F.col("o.label"))
             .limit(1)
             .count()
@@ -79,7 +68,7 @@ def airport_components(enriched: DataFrame, broadcast_limit: int = BROADCAST_LIM
 def airport_rank(
     enriched: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     block: int = 10,
     max_iterations: int = 1000,
 ) -> DataFrame:
@@ -93,6 +82,8 @@ def airport_rank(
     aggregation, so ``block`` iterations are chained lazily between
     checkpoints and the convergence check (largest relative change over a
     block) needs one small action per block instead of one per iteration.
+    Raises RuntimeError if ranks still change by more than ``tolerance`` after
+    ``max_iterations``.
     """
     spark = enriched.sparkSession
     checkpoint_dir(spark)
@@ -130,6 +121,8 @@ def airport_rank(
         )
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {done} iterations")
     total = x.agg(F.sum("x").alias("s")).first()["s"]
     return x.select(F.col("code").alias("AirportCode"), (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -145,7 +138,7 @@ def busiest_origin(edges: DataFrame) -> str | None:
     return None if top is None else top["src"]
 
 
-def hub_min_hops(enriched: DataFrame, source: str | None = None, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def hub_min_hops(enriched: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest directed flight legs from ``source`` (default: the busiest origin) to every reachable airport.
 
     Breadth-first search as a loop of frontier expansions: each step joins
@@ -163,21 +156,19 @@ def hub_min_hops(enriched: DataFrame, source: str | None = None, broadcast_limit
         return spark.createDataFrame([], schema)
     reached = spark.createDataFrame([(source, 0)], schema)
     frontier = reached
-    reached_count, hops = 1, 0
+    hops = 0
     while True:
         hops += 1
         nxt = (
-            edges.join(_small(frontier, reached_count, broadcast_limit), edges["src"] == frontier["AirportCode"])
+            edges.join(frontier, edges["src"] == frontier["AirportCode"])
             .select(F.col("dst").alias("AirportCode"))
             .distinct()
-            .join(_small(reached, reached_count, broadcast_limit), "AirportCode", "left_anti")
+            .join(reached, "AirportCode", "left_anti")
             .select("AirportCode", F.lit(hops).cast("int").alias("hops"))
             .checkpoint()
         )
-        added = nxt.count()
-        if added == 0:
+        if nxt.isEmpty():
             break
         reached = reached.union(nxt).checkpoint()
-        reached_count += added
         frontier = nxt
     return reached

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import events
-from flightdeck.sources.tables import spread
+from flightdeck.sources.tables import read_table
 
 MESSAGES_TABLE = "flight_messages"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message records as a message-queue source delivers them."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet"))
+    return read_table(spark, f"{data_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet")
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,10 @@ def raw_frames(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def raw_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw rows of both layouts, combined by name, spread over all cores when small."""
+    """All raw rows of both layouts, combined by name."""
     frames = raw_frames(spark, data_dir)
     cleaning.require_flight_columns(frames)
-    return tables.spread(cleaning.combine_raw(frames))
+    return cleaning.combine_raw(frames)
 
 
 def typed_input(spark: SparkSession, data_dir: str) -> DataFrame:

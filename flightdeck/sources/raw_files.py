@@ -72,7 +72,9 @@ def read_layout(spark: SparkSession, path: str, columns: list[str] | None = None
     The declared layout (``columns``, by default the header of the layout's
     first file) is checked against every file's header
     (``enforceSchema=false``), so a file whose header differs fails the read
-    instead of having its columns silently matched by position.
+    instead of having its columns silently matched by position. Every data line
+    gives a row: fields that a short line lacks are NULL, and those that a long
+    one has too many are left out.
 
     ``multi_line`` accepts quoted fields with line breaks; it makes each file
     a single split, so it is off by default (the exports have none).
@@ -83,7 +85,6 @@ def read_layout(spark: SparkSession, path: str, columns: list[str] | None = None
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
-        .option("mode", "FAILFAST")
         .option("multiLine", str(multi_line).lower())
         .csv(path)
     )

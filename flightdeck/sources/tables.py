@@ -45,22 +45,6 @@ def read_partition(spark: SparkSession, path: str, **values) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input with fewer splits than cores over all cores.
-
-    A small file with one or two row groups is read by one or two tasks, so
-    all parsing before the first shuffle would run on one or two cores. When
-    the scan has fewer partitions than ``min_partitions`` (default: the
-    cluster's default parallelism) the rows are round-robin repartitioned;
-    a large input, which already has at least that many splits, is returned
-    unchanged and pays no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created itself (never pass a user-supplied path)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

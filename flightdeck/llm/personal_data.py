@@ -250,6 +250,6 @@ def redacted(weights: Weights, text: Column | str) -> Column:
 
     def rewrite(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([None if t is None else clean(t) if _TRIGGER.search(t.encode()) else t for t in map(pa.Scalar.as_py, batch)], pa.string())
+            yield pa.array([None if t is None else clean(t) if _TRIGGER.search(t.encode()) else t for t in batch.to_pylist()], pa.string())
 
     return arrow_udf(rewrite, "string")(text)

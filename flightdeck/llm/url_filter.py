@@ -75,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     )
     outcome = (
         expressions.join(keyed, "short").where(F.col("digest") == F.col("full"))
-        .groupBy("host", "path").agg(F.max("found").alias("found"))
+        .groupBy("host", "path").agg(F.max("found").alias("_outcome"))
     )
     columns = [F.col(c) for c in judged.columns]
-    return judged.join(outcome, ["host", "path"], "left").select(*columns, F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
+    return judged.join(outcome, ["host", "path"], "left").select(*columns, F.col("_outcome.rule").alias("rule"), F.coalesce("_outcome.verdict", F.lit(default)).alias("verdict"))

@@ -115,7 +115,7 @@ class _SizeClass:
 
 @dataclass(frozen=True)
 class _Passages:
-    ids: list
+    ids: pa.Array
     words: list[np.ndarray]
     edits: list[int]
     pair_filter: np.ndarray
@@ -124,8 +124,8 @@ class _Passages:
     repeats: int
 
 
-def _prepare(rows: list, similarity: float, min_words: int, recall: float) -> _Passages | None:
-    words = [hash_words(plain_words((row.text or "").encode())) for row in rows]
+def _prepare(items: pa.Table, similarity: float, min_words: int, recall: float) -> _Passages | None:
+    words = [hash_words(plain_words((text or "").encode())) for text in items["text"].to_pylist()]
     kept = [i for i, w in enumerate(words) if len(w) >= min_words]
     if not kept:
         return None
@@ -145,7 +145,7 @@ def _prepare(rows: list, similarity: float, min_words: int, recall: float) -> _P
         order = np.argsort(flat, kind="stable")
         classes.append(_SizeClass(max(len(words[i]) + edits[i] for i in owners), min(len(words[i]) - 1 - 2 * edits[i] for i in owners), steps, flat[order], owner[order]))
     return _Passages(
-        [rows[i].id for i in kept], words, edits, _filter_of(np.concatenate([_pairs(w) for w in words])),
+        items["id"].combine_chunks().take(pa.array(kept)), words, edits, _filter_of(np.concatenate([_pairs(w) for w in words])),
         _filter_of(np.concatenate([w[: e + 1] for w, e in zip(words, edits, strict=True)])), classes, repeats,
     )
 
@@ -218,7 +218,7 @@ def contaminated(
     schema = f"`{id_col}` {id_type}, `{item_id_col}` {item_type}, edits int, similarity double"
     found = []
     for block in range(blocks):
-        passages = _prepare(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect(), similarity, min_words, recall)
+        passages = _prepare(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow(), similarity, min_words, recall)
         if passages:
             found.append(documents.select(id_col, text_col).mapInArrow(_finder(spark.sparkContext.broadcast(passages), id_col, item_id_col), schema))
     return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)
@@ -237,7 +237,7 @@ def _finder(shared, id_col: str, item_id_col: str):
                 at += len(block)
             alike = [1 - e / len(passages.words[o]) for e, o in zip(edits, owners, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([passages.ids[o] for o in owners], pa.array(passages.ids).type), pa.array(edits, pa.int32()), pa.array(alike, pa.float64())],
+                [batch.column(0).take(pa.array(rows, pa.int64())), passages.ids.take(pa.array(owners, pa.int64())), pa.array(edits, pa.int32()), pa.array(alike, pa.float64())],
                 [id_col, item_id_col, "edits", "similarity"],
             )
 

@@ -182,3 +182,19 @@ def deduplicated_flight_events(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
     return decode_with_metadata(deliveries, keep=("deliveries",)).select(*EVENT_COLUMNS, "deliveries")
+
+
+def live_status_board(messages: DataFrame) -> DataFrame:
+    """The latest event of every flight id and UTC event date, as one whole event.
+
+    Equal event times go to the greatest offset, then partition, then topic.
+    Messages without a flight id or event time are left out.
+    """
+    events = decode_with_metadata(messages, keep=("topic", "partition", "offset")).where("flight_id is not null and event_time is not null")
+    event_date = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    fields = ["airline", "origin", "destination", "status", "delay_minutes", "event_time"]
+    return (
+        events.groupBy("flight_id", event_date.alias("event_date"))
+        .agg(F.max_by(F.struct(*fields), F.struct("event_time", "offset", "partition", "topic")).alias("latest"))
+        .select("flight_id", "event_date", "latest.*")
+    )

@@ -71,3 +71,8 @@ def deduplicated_flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airline: how late events reach the topic."""
     return events.event_lag_profile(messages(spark, data_dir))
+
+
+def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of every flight and day: the latest event of each."""
+    return events.live_status_board(messages(spark, data_dir))

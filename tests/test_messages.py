@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from flightdeck.operators.events import decode_events, encode_events, malformed_message_report
+from flightdeck.operators.events import decode_events, encode_events, live_status_board, malformed_message_report
 
 #: Made-up events for the tests.
 GOOD = '{"flight_id":"F1","airline":"AA","origin":"JFK","destination":"LAX","status":"On Time","delay_minutes":3,"event_time":"2025-03-09T02:30:00"}'
@@ -32,3 +32,13 @@ def test_event_time_survives_a_zone_with_daylight_saving(spark):
         assert encode_events(decode_events(messages)).first().value == GOOD
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_status_board_takes_one_whole_latest_event(spark):
+    """Ties go to the greater offset, nulls of the latest event stay, and another day is another row."""
+    event = lambda status, delay, time: GOOD.replace("On Time", status).replace(":3,", f":{delay},").replace("2025-03-09T02:30:00", time)
+    values = [event("A", 1, "2025-03-09T10:00:00"), event("B", 2, "2025-03-09T12:00:00"), event("C", "null", "2025-03-09T12:00:00"), event("D", 4, "2025-03-10T00:00:00")]
+    rows = [("t", 0, i, bytearray(v.encode())) for i, v in enumerate(values)]
+    board = live_status_board(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    found = {(str(r.event_date), r.status, r.delay_minutes) for r in board.collect()}
+    assert found == {("2025-03-09", "C", None), ("2025-03-10", "D", 4)}

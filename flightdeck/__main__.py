@@ -1,6 +1,7 @@
 """Command line: run the batch flow or the live ingest.
 
     python -m flightdeck batch --landing <folder> --out <folder> [--jdbc-url URL --jdbc-prop key=value ...]
+    python -m flightdeck stage <name> --landing <folder> --out <folder>
     python -m flightdeck stream --kafka <servers> --out <table folder> --checkpoint <folder>
     python -m flightdeck stream --files <folder> [--glob <pattern>] --out <table folder> --checkpoint <folder> --once
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from flightdeck.plans.batch import run_batch
+from flightdeck.plans.batch import STAGE_INPUTS, run_batch, run_stage
 from flightdeck.session import build_session
 from flightdeck.sources.messages import FileSource, KafkaSource
 from flightdeck.sources.warehouse import JdbcSettings
@@ -28,10 +29,13 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     b = sub.add_parser("batch", help="inventory, probe, clean, enrich, build and publish marts")
-    b.add_argument("--landing", required=True, help="landing folder; each sub-folder is one header layout")
-    b.add_argument("--out", required=True, help="output root for all tables")
-    b.add_argument("--layout", action="append", help="layout folder (repeatable); default: sub-folders of --landing")
-    b.add_argument("--reason-mode", default="argmax", choices=["argmax", "as_written"])
+    one = sub.add_parser("stage", help="run one stage of the batch again, from what earlier stages stored")
+    one.add_argument("stage", choices=list(STAGE_INPUTS))
+    for p in (b, one):
+        p.add_argument("--landing", required=True, help="landing folder; each sub-folder is one header layout")
+        p.add_argument("--out", required=True, help="output root for all tables")
+        p.add_argument("--layout", action="append", help="layout folder (repeatable); default: sub-folders of --landing")
+        p.add_argument("--reason-mode", default="argmax", choices=["argmax", "as_written"])
 
     s = sub.add_parser("stream", help="decode flight event messages into the live status table")
     src = s.add_mutually_exclusive_group(required=True)
@@ -43,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--once", action="store_true", help="process what is available, then stop")
     s.add_argument("--preview", action="store_true", help="print each micro-batch (JDBC sink only)")
 
-    for p in (b, s):
+    for p in (b, one, s):
         p.add_argument("--jdbc-url")
         p.add_argument("--jdbc-prop", action="append", help="JDBC property key=value (repeatable)")
 
@@ -52,6 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "batch":
         run_batch(spark, args.landing, args.layout, args.out, jdbc=_jdbc(args), reason_mode=args.reason_mode).show(truncate=False)
         return
+    if args.command == "stage":
+        rows = run_stage(spark, args.stage, args.landing, args.layout, args.out, jdbc=_jdbc(args), reason_mode=args.reason_mode)
+        print(f"{args.stage}: {rows}")
+        return
     source = KafkaSource(bootstrap_servers=args.kafka) if args.kafka else FileSource(path=args.files, glob=args.glob)
     jdbc = _jdbc(args)
     if jdbc is None and not args.out:

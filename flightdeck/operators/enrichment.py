@@ -9,12 +9,12 @@ from flightdeck.functions import derived
 from flightdeck.schemas import ENRICHED_COLUMNS, FLIGHT_KEY
 
 
-def enrich_flights(cleaned: DataFrame, reason_mode: str = "argmax") -> DataFrame:
+def enrich_flights(cleaned: DataFrame, reason_mode: str = "argmax", carry: tuple[str, ...] = ()) -> DataFrame:
     """Add FlightDateParsed, Year, Month, DayOfWeek, IsWeekend, Season, IsDelayed,
     DelayCategory, RouteID and PrimaryDelayReason; one output row per input row.
 
     Built as two batched projections (no shuffle) so Catalyst collapses them
-    into one whole-stage-codegen span.
+    into one whole-stage-codegen span. Columns named in ``carry`` are passed through at the end.
     """
     parsed = cleaned.withColumn("FlightDateParsed", derived.flight_date(F.col("FlightDate")))
     parts = derived.calendar_parts(F.col("FlightDateParsed"))
@@ -29,7 +29,7 @@ def enrich_flights(cleaned: DataFrame, reason_mode: str = "argmax") -> DataFrame
             "PrimaryDelayReason": derived.primary_delay_reason(reason_mode),
         }
     )
-    return enriched.select(*ENRICHED_COLUMNS)
+    return enriched.select(*ENRICHED_COLUMNS, *carry)
 
 
 def attributed_delays(enriched: DataFrame) -> DataFrame:

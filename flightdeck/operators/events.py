@@ -169,6 +169,31 @@ def event_lag_profile(messages: DataFrame, late_after_seconds: int = 600) -> Dat
     )
 
 
+def late_event_drop_report(messages: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Per hourly window: its events, and those that a watermark ``delay_seconds`` behind the newest event would drop.
+
+    Events arrive by broker time, then topic, partition and offset; each meets
+    the watermark of all that arrived before it, and is dropped if its window
+    has closed by then. The newest event time so far comes from a running
+    maximum over the minutes of arrival, and one within the minute, so no task
+    sorts more than a minute's events.
+    """
+    timed = decode_with_metadata(messages, keep=("timestamp", "topic", "partition", "offset")).where("event_time is not null")
+    arrived = timed.select("timestamp", "topic", "partition", "offset", "event_time", F.date_trunc("minute", "timestamp").alias("_minute"))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (
+        arrived.groupBy("_minute").agg(F.max("event_time").alias("_newest"))
+        .select("_minute", F.max("_newest").over(before(Window.orderBy("_minute"))).alias("_earlier"))
+    )
+    in_minute = F.max("event_time").over(before(Window.partitionBy("_minute").orderBy("timestamp", "topic", "partition", "offset")))
+    met = arrived.withColumn("_seen", in_minute).join(minutes, "_minute").select("event_time", F.greatest("_seen", "_earlier").alias("_newest"))
+    hours = met.select(F.window("event_time", "1 hour").alias("w"), "_newest")
+    closed = F.unix_micros("w.end") <= F.unix_micros("_newest") - delay_seconds * 1_000_000
+    return hours.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(closed).alias("dropped_events")
+    )
+
+
 def deduplicated_flight_events(messages: DataFrame) -> DataFrame:
     """One decoded event per distinct message value (byte-exact), with its delivery count.
 

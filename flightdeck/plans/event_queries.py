@@ -73,6 +73,11 @@ def event_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_lag_profile(messages(spark, data_dir))
 
 
+def late_event_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: events that a watermark of ten minutes would drop."""
+    return events.late_event_drop_report(messages(spark, data_dir))
+
+
 def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every flight and day: the latest event of each."""
     return events.live_status_board(messages(spark, data_dir))

@@ -7,7 +7,7 @@ test suite runs both and compares them. Timestamps are produced as
 
 from __future__ import annotations
 
-from flightdeck.plans.flight_sql import _avg
+from flightdeck.plans.flight_sql import ENRICHED, _avg
 
 _STRING_FIELDS = ["flight_id", "airline", "origin", "destination", "status"]
 _EVENT_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -91,3 +91,23 @@ FROM decoded WHERE et_naive IS NOT NULL GROUP BY date_trunc('hour', et_naive), s
 HOURLY_AIRLINE_DELAY_STREAM_SQL = DECODED + f"""SELECT date_trunc('hour', et_naive) AS window_start, airline,
   CAST(count(*) AS BIGINT) AS events, {_avg("delay_minutes")} AS avg_delay_minutes
 FROM decoded WHERE et_naive IS NOT NULL GROUP BY date_trunc('hour', et_naive), airline"""
+
+LATE_EVENT_DROP_REPORT_SQL = DECODED + """, met AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, et_naive) AS hour,
+    max(et_naive) OVER (ORDER BY "timestamp", topic, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM decoded WHERE et_naive IS NOT NULL
+)
+SELECT hour AS window_start, hour + INTERVAL 1 HOUR AS window_end, count(*) AS events,
+  count(*) FILTER (WHERE hour + INTERVAL 1 HOUR <= newest - INTERVAL 10 MINUTE) AS dropped_events
+FROM met GROUP BY hour"""
+
+UNUSUAL_DELAY_ALERTS_SQL = ENRICHED + DECODED.replace("WITH m AS", ", m AS", 1) + f""", ranked AS (
+  SELECT Origin, Dest, ArrDelayMinutes, cume_dist() OVER (PARTITION BY Origin, Dest ORDER BY ArrDelayMinutes) AS part,
+    count(*) OVER (PARTITION BY Origin, Dest) AS past_flights
+  FROM enriched WHERE ArrDelayMinutes IS NOT NULL
+), limits AS (
+  SELECT Origin AS route_from, Dest AS route_to, past_flights, min(ArrDelayMinutes) AS p90_delay_minutes FROM ranked WHERE part >= 0.9 GROUP BY ALL
+)
+SELECT topic, "partition", "offset", {_SEVEN}, past_flights, p90_delay_minutes
+FROM decoded JOIN limits ON origin = route_from AND destination = route_to
+WHERE delay_minutes > p90_delay_minutes"""

@@ -9,9 +9,10 @@ return the table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightdeck.operators import cleaning, data_quality, delay_model, enrichment, flight_analytics, marts, network, sketches
-from flightdeck.plans import batch, incremental
+from flightdeck.operators import cleaning, data_quality, delay_model, enrichment, flight_analytics, flight_risk, marts, network, sketches
+from flightdeck.plans import batch, incremental, refresh
 from flightdeck.schemas import ENRICHED_COLUMNS
 from flightdeck.session import checkpoint_dir, local_path, new_run_root
 from flightdeck.sources import tables
@@ -183,6 +184,15 @@ def incremental_flight_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_flight_merge(spark, raw, new_run_root(spark, "incremental"))
 
 
+def enriched_partition_refresh(spark: SparkSession, data_dir: str, cutoff: int = 202406) -> DataFrame:
+    """Store what landed up to ``cutoff`` (yyyymm), then merge in the rest; what changed in each month."""
+    root = new_run_root(spark, "refresh")
+    typed = cleaning.typed_flights(raw_input(spark, data_dir), carry=("source_file",))
+    early = F.coalesce(incremental.landing_month(F.col("source_file")) <= cutoff, F.lit(False))
+    refresh.refresh_enriched(spark, typed.where(early).drop("source_file"), root, f"upto-{cutoff}")
+    return refresh.refresh_enriched(spark, typed.where(~early).drop("source_file"), root, f"after-{cutoff}")
+
+
 def _enriched_report(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(enriched_input(spark, data_dir))
@@ -218,6 +228,9 @@ approx_distinct_routes_by_month = _enriched_report(sketches.approx_distinct_rout
 airport_connectivity_components = _enriched_report(network.airport_components)
 airport_rank = _enriched_report(network.airport_rank)
 hub_min_hops = _enriched_report(network.hub_min_hops)
+airport_disruption_days = _enriched_report(flight_risk.airport_disruption_days)
+missed_connection_risk = _enriched_report(flight_risk.missed_connection_risk)
+monthly_delay_forecast = _enriched_report(flight_risk.monthly_delay_forecast)
 delay_risk_model = _enriched_report(delay_model.delay_risk_model)
 
 

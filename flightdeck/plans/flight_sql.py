@@ -380,3 +380,35 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS raw_rows,
 FROM t GROUP BY source_file"""
 
 INCREMENTAL_FLIGHT_MERGE_SQL = CLEAN_FLIGHTS_SQL
+
+AIRPORT_DISRUPTION_DAYS_SQL = ENRICHED + """, daily AS (
+  SELECT Origin AS AirportCode, FlightDateParsed AS flight_date, count(*) AS flights,
+    count(*) FILTER (WHERE coalesce(Cancelled = 1, false) OR coalesce(Diverted = 1, false) OR IsDelayed) AS disrupted_flights
+  FROM enriched WHERE FlightDateParsed IS NOT NULL GROUP BY ALL
+), past AS (
+  SELECT d.AirportCode, d.flight_date, d.flights, d.disrupted_flights,
+    CAST(coalesce(sum(p.flights), 0) AS BIGINT) AS past_flights, CAST(coalesce(sum(p.disrupted_flights), 0) AS BIGINT) AS past_disrupted
+  FROM daily d LEFT JOIN daily p ON p.AirportCode = d.AirportCode AND p.flight_date < d.flight_date AND p.flight_date >= d.flight_date - 28
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN past_disrupted > 0 AND past_disrupted < past_flights THEN CAST(round(CAST(CAST(
+    (disrupted_flights - flights * (past_disrupted / past_flights))
+    / sqrt(flights * (past_disrupted / past_flights) * (1 - past_disrupted / past_flights)) AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) END AS disruption_score
+FROM past"""
+
+_CLOCK = "CASE WHEN regexp_full_match({0}, '([01][0-9]|2[0-3])[0-5][0-9]|2400') THEN CAST({0}[1:2] AS INT) * 60 + CAST({0}[3:4] AS INT) END"
+
+MISSED_CONNECTION_RISK_SQL = ENRICHED + f""", clocks AS (
+  SELECT *, {_CLOCK.format("CRSDepTime")} AS dep, {_CLOCK.format("CRSArrTime")} AS arr, FlightDateParsed - DATE '1970-01-01' AS day
+  FROM enriched WHERE FlightDateParsed IS NOT NULL
+), timed AS (
+  SELECT *, day * 1440 + dep AS departure, day * 1440 + arr + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS arrival
+  FROM clocks WHERE dep IS NOT NULL AND arr IS NOT NULL
+), pairs AS (
+  SELECT i.Dest AS AirportCode, i.ArrDelayMinutes > o.departure - i.arrival AS missed
+  FROM timed i JOIN timed o ON o.Origin = i.Dest AND o.Dest <> i.Origin AND o.departure - i.arrival BETWEEN 30 AND 180
+  WHERE i.ArrDelayMinutes IS NOT NULL AND o.Cancelled IS DISTINCT FROM 1
+)
+SELECT AirportCode, count(*) AS connections, count(*) FILTER (WHERE missed) AS missed_connections,
+  {_r2("count(*) FILTER (WHERE missed) / count(*) * 100")} AS missed_pct
+FROM pairs GROUP BY AirportCode"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import cleaning
 from flightdeck.schemas import FLIGHT_COLUMNS
-from flightdeck.sources.tables import remove_own_folder
+from flightdeck.sources.tables import remove_own_folder, replace_partitions, table_exists
 
 PARTITION_COLUMN = "flight_month"
 BATCH_COLUMN = "landing_batch"
@@ -63,7 +63,8 @@ def flight_month(flight_date: Column) -> Column:
     )
 
 
-def _write_quarantine(rejected: DataFrame, quarantine_path: str, batch: str) -> None:
+def write_quarantine(rejected: DataFrame, quarantine_path: str, batch: str) -> None:
+    """Store the rejected rows of one landing batch, replacing those stored for it before."""
     (
         rejected.withColumn(BATCH_COLUMN, F.lit(batch))
         .write.mode("overwrite")
@@ -73,22 +74,6 @@ def _write_quarantine(rejected: DataFrame, quarantine_path: str, batch: str) ->
     )
 
 
-def _write_partitions(df: DataFrame, table_path: str) -> None:
-    (
-        df.hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(table_path)
-    )
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def merge_batch(
     spark: SparkSession,
     typed_batch: DataFrame,
@@ -99,20 +84,20 @@ def merge_batch(
 ) -> None:
     """Upsert one landing batch of typed rows into the cleaned table by flight key."""
     cleaned_batch, rejected = cleaning.clean(typed_batch)
-    _write_quarantine(rejected, quarantine_path, batch)
+    write_quarantine(rejected, quarantine_path, batch)
     incoming = cleaned_batch.withColumn(PARTITION_COLUMN, flight_month(F.col("FlightDate")))
     # The set of touched partitions is bounded by the number of flight months.
     touched = [r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
         return
     merged = incoming
-    if _table_exists(spark, table_path):
+    if table_exists(spark, table_path):
         existing = spark.read.parquet(table_path).filter(F.col(PARTITION_COLUMN).isin(touched))
         merged = existing.select(*FLIGHT_COLUMNS, PARTITION_COLUMN).unionByName(incoming)
     deduped = cleaning.dedup_flights(merged, keys=[*cleaning.FLIGHT_KEY, PARTITION_COLUMN])
     staging = f"{staging_root.rstrip('/')}/{batch}-{uuid.uuid4().hex[:8]}"
     deduped.write.mode("overwrite").parquet(staging)
-    _write_partitions(spark.read.parquet(staging), table_path)
+    replace_partitions(spark.read.parquet(staging), table_path, (PARTITION_COLUMN,))
     # The staged copy was made by this call and is fully written out now.
     remove_own_folder(spark, staging)
 

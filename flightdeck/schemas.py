@@ -135,16 +135,6 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
-def typed_flight_schema() -> T.StructType:
-    """Schema of cleaned and rejected flights: text columns plus doubles."""
-    return T.StructType(
-        [
-            T.StructField(c, T.DoubleType() if c in NUMERIC_COLUMNS else T.StringType())
-            for c in FLIGHT_COLUMNS
-        ]
-    )
-
-
 def text_schema(columns: list[str]) -> T.StructType:
     """All-text schema in the given column order, as a CSV header declares it."""
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])

@@ -64,14 +64,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    """True when the path is on the local file system."""
-    return path.startswith("file:") or path.startswith("/") or not (":" in path.split("/")[0])
-
-
-def ensure_parent(path: str) -> None:
-    """Create the local parent folder of a path (no-op for remote paths)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)

@@ -37,6 +37,24 @@ def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("Year", "
     )
 
 
+def replace_partitions(df: DataFrame, path: str, by: tuple[str, ...] = ("Year", "Month")) -> None:
+    """Replace only the partitions that ``df`` has rows for; all others stay as they are."""
+    (
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*by)
+        .parquet(path)
+    )
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder or file at the path."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_partition(spark: SparkSession, path: str, **values) -> DataFrame:
     """Read a partitioned table filtered on partition columns; Spark prunes the other folders."""
     df = spark.read.parquet(path)

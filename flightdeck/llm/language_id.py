@@ -28,7 +28,8 @@ UNKNOWN = "und"
 #: Characters handled at once.
 STRETCH = 500_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few numerals such as superscripts, which are no letters.
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -104,7 +105,7 @@ def language(model: LanguageModel, text: Column | str) -> Column:
 
     def judge(text: str) -> tuple[str, float]:
         known = shared.value
-        if not known.languages or not _LETTER.search(text):
+        if not known.languages or not any(m[0].isalpha() for m in _WORD_SIGN.finditer(text)):
             return UNKNOWN, 0.0
         scores = known.shares.copy()
         for buckets in ngram_buckets(text):

@@ -244,7 +244,11 @@ def _finder(shared, id_col: str, item_id_col: str):
     return find
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``documents`` in which no benchmark passage is found, with all their columns."""
-    leaks = contaminated(documents, benchmark, id_col, **options).select(id_col).distinct()
-    return documents.join(leaks, id_col, "left_anti").select(documents.columns)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``documents`` in which no benchmark passage is found, with all their columns.
+
+    Rows are judged by their text alone, so null and repeated ids make no difference.
+    """
+    text_hash = F.xxhash64(documents[text_col])
+    leaks = contaminated(documents.select(text_hash.alias("_text"), documents[text_col].alias("text")), benchmark, "_text", **options).select("_text").distinct()
+    return documents.join(leaks, text_hash == leaks["_text"], "left_anti")

@@ -149,6 +149,16 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return met.mapInArrow(links, "a long, b long")
 
 
+def _groups(prints: DataFrame, first: Column, radius: int) -> DataFrame:
+    """For every distinct ``fingerprint`` the lowest ``first`` of all rows that links reach."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("own")).checkpoint()
+    groups = distinct.join(linked_groups(fingerprint_links(distinct, radius)), F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "own", F.coalesce("root", "fingerprint").alias("root")
+    )
+    lowest = groups.groupBy("root").agg(F.min("own").alias("first"))
+    return groups.join(lowest, "root").select("fingerprint", "first").checkpoint()
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """One row per document: its id, ``fingerprint`` (long) and ``component_id``.
 
@@ -160,19 +170,27 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     checkpoint_dir(documents.sparkSession)
     prints = documents.select(F.col(id_col).alias("_id"), simhash(text_col, shingle).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("_id").alias("first")).checkpoint()
-    groups = distinct.join(linked_groups(fingerprint_links(distinct, radius)), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    lowest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = groups.join(lowest, "root").select("fingerprint", "component_id").checkpoint()
-    return prints.join(components, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
+    components = _groups(prints, F.col("_id"), radius)
+    return prints.join(components, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_first(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``documents`` without near-duplicates: of each group the row with the smallest id stays, with all its columns.
+    """``documents`` without near-duplicates: of each group one row stays, with all its columns.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    It is the row with the smallest id; a null id comes last. Rows are told
+    apart by id and text, so different texts under one id are judged
+    separately, and of rows that repeat both one stays.
     """
-    copies = near_duplicates(documents, id_col, text_col, shingle, radius).where(F.col(id_col) != F.col("component_id"))
-    return documents.join(copies.select(id_col), id_col, "left_anti").select(documents.columns)
+    checkpoint_dir(documents.sparkSession)
+    text_hash = F.xxhash64(documents[text_col])
+    prints = documents.select(documents[id_col].alias("_id"), text_hash.alias("_text"), simhash(documents[text_col], shingle).alias("fingerprint")).checkpoint()
+    place = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_text")
+    judged = prints.groupBy("_id", "_text", "fingerprint").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("place"))
+    judged = judged.join(_groups(prints, place, radius), "fingerprint").select("_id", "_text", "times", (F.col("place") == F.col("first")).alias("first")).checkpoint()
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return documents.join(rows, documents[id_col].eqNullSafe(rows["_id"]) & (text_hash == rows["_text"]), how)
+
+    single = matched(judged.where("not first or times > 1"), "left_anti")
+    repeated = matched(judged.where("first and times > 1"), "left_semi")
+    return single.unionAll(repeated.dropDuplicates([id_col, text_col]))

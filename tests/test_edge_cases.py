@@ -9,7 +9,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from flightdeck.operators import cleaning, enrichment, events, marts
+from flightdeck.operators import cleaning, data_quality, enrichment, events, flight_analytics, marts
 from flightdeck.schemas import FLIGHT_COLUMNS, MESSAGE_SCHEMA
 
 
@@ -193,6 +193,47 @@ def test_safe_pct_and_half_up_rounding(spark):
     assert half == 1.01  # 201 / 200 = 1.005, half-up
 
 
+def flights_of(spark, *groups):
+    """Enriched flights from (how many, columns) groups; every flight has its own number."""
+    rows = [columns for n, columns in groups for _ in range(n)]
+    return enrich(spark, [{**columns, "Flight_Number_Reporting_Airline": str(i)} for i, columns in enumerate(rows)])
+
+
+def found(result):
+    return {tuple(row) for row in result.collect()}
+
+
+def test_yearly_change_needs_the_year_before(spark):
+    late = {"ArrDelayMinutes": "40", "ArrDelay": "40", "ArrDel15": "1"}
+    years = {y: {"FlightDate": f"{y}-01-08", "Year": str(y)} for y in (2020, 2021, 2023)}
+    flights = flights_of(spark, (3, years[2020]), (1, years[2020] | late), (1, years[2021]), (1, years[2021] | late), (2, years[2023] | late))
+    assert found(flight_analytics.airline_yoy_delay_change(flights)) == {
+        ("ZZ", 2020, 4, 25.0, None, None), ("ZZ", 2021, 2, 50.0, 25.0, 25.0), ("ZZ", 2023, 2, 100.0, None, None),
+    }
+
+
+def test_busiest_day_and_hub_on_ties(spark):
+    flights = flights_of(
+        spark, (2, {"Origin": "BBB", "FlightDate": "2024-01-09"}), (2, {"Origin": "BBB", "FlightDate": "2024-01-03"}), (1, {"Origin": "BBB", "FlightDate": "2024-01-01"}),
+        (5, {"Origin": "AAA", "FlightDate": "2024-01-02"}),
+    )
+    assert found(flight_analytics.airport_busiest_day(flights)) == {("BBB", datetime.date(2024, 1, 3), 2, 3), ("AAA", datetime.date(2024, 1, 2), 5, 1)}
+    assert found(flight_analytics.airline_hub_concentration(flights)) == {("ZZ", "AAA", 5, 10, 50.0)}
+
+
+def test_subtotals_differ_from_a_missing_airline(spark):
+    flights = flights_of(spark, (2, {"Reporting_Airline": None}), (1, {}))
+    assert found(flight_analytics.airline_origin_rollup(flights)) == {
+        ("airline_origin", None, "AAA", 2, 0), ("airline_origin", "ZZ", "AAA", 1, 0), ("airline", None, None, 2, 0), ("airline", "ZZ", None, 1, 0), ("all", None, None, 3, 0),
+    }
+
+
+def test_file_report_counts_late_and_unreadable_rows(spark):
+    dates = ["2024-02-01", "2024-01-31", "2023-12-01", "2024-03-01", "soon", None]
+    raw = raw_rows(spark, [{"FlightDate": d} for d in dates]).withColumn("source_file", F.lit("ontime_2024_02_b001.csv"))
+    assert found(data_quality.file_quality_report(raw)) == {("ontime_2024_02_b001.csv", 6, 1, 1, 2)}
+
+
 def messages(spark, values):
     rows = [
         (None, v if v is None else v.encode("utf-8"), "flight-events", 0, i, datetime.datetime(2025, 3, 3, 0, 0, 0), 0)

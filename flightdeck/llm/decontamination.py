@@ -5,11 +5,13 @@ Texts are compared as words of letters and digits in lower case. A passage of
 into a stretch of the document.
 
 1. An exact filter: a match keeps at least ``n - 1 - 2 * edits`` of the
-   passage's word pairs, so only windows of a passage's size with that many
-   known pairs, starting at a word that passages start with, go on.
+   passage's word pairs, so only words with that many known pairs around them,
+   which also stand near the start of a passage, go on.
 2. Candidates: the CGK random walk embeds window and passage so that few edits
    become few differing positions; keys of sampled positions are looked up,
-   repeated until the target recall is reached.
+   repeated until the target recall is reached. Walks start at each of a
+   passage's first ``2 * edits + 1`` words: wherever the edits stand, over
+   ``edits`` of these are left, so a lost or rewritten beginning hides nothing.
 3. Every candidate is verified by its exact edit distance.
 
 Passages are taken in blocks of bounded size, which every task gets whole;
@@ -32,13 +34,15 @@ from pyspark.sql import functions as F
 from flightdeck.llm.words import hash_words, text_blocks
 
 #: Passage text that tasks hold at once.
-BLOCK_CHARS = 50_000_000
-#: Bits of the filters for word pairs and first words, whatever the number of passages.
+BLOCK_CHARS = 10_000_000
+#: Bits of the filters for word pairs and starting words, whatever the number of passages.
 FILTER_BITS = 24
 #: Positions sampled for a key, and how often one agrees at the largest distance allowed.
 SAMPLED, AGREEMENT = 3, 0.55
-#: A walk moves on at every second step, so this many steps a word stay inside the passage.
-STEPS_PER_WORD = 1.6
+#: A walk moves on at every second step, so this many steps a word stay inside the passage from any start.
+STEPS_PER_WORD = 1.2
+#: Walks that go on at once, which bounds their temporary arrays.
+WALKS = 50_000
 GROWTH = 1.5
 
 _PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
@@ -104,9 +108,10 @@ def edit_distance(passage: list[int], words: list[int]) -> int:
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """Passages of about one size, with the windows they can match and their keys."""
+    """Passages of about one size, with the words before and after a start that a match can take up, and their keys."""
 
-    window: int
+    before: int
+    after: int
     least_pairs: int
     steps: int
     keys: np.ndarray
@@ -139,39 +144,42 @@ def _prepare(items: pa.Table, similarity: float, min_words: int, recall: float)
     for owners in by_size.values():
         own = [words[i] for i in owners]
         steps = max(SAMPLED, int(STEPS_PER_WORD * min(map(len, own))))
-        starts = np.cumsum([0, *map(len, own[:-1])])
-        keys = walk_keys(np.concatenate(own), starts, steps, repeats)
-        flat, owner = keys.ravel(), np.tile(np.array(owners), repeats)
+        walks = [min(len(words[i]), 2 * edits[i] + 1) for i in owners]
+        starts = np.concatenate([np.arange(at, at + n) for at, n in zip(np.cumsum([0, *map(len, own[:-1])]), walks, strict=True)])
+        joined = np.concatenate(own)
+        flat = np.concatenate([walk_keys(joined, starts[at : at + WALKS], steps, repeats).T.ravel() for at in range(0, len(starts), WALKS)])
+        owner = np.repeat(np.array(owners, np.int32), np.array(walks) * repeats)
         order = np.argsort(flat, kind="stable")
-        classes.append(_SizeClass(max(len(words[i]) + edits[i] for i in owners), min(len(words[i]) - 1 - 2 * edits[i] for i in owners), steps, flat[order], owner[order]))
+        least = min(len(words[i]) - 1 - 2 * edits[i] for i in owners)
+        classes.append(_SizeClass(3 * max(edits[i] for i in owners), max(len(words[i]) + edits[i] for i in owners), least, steps, flat[order], owner[order]))
     return _Passages(
         items["id"].combine_chunks().take(pa.array(kept)), words, edits, _filter_of(np.concatenate([_pairs(w) for w in words])),
-        _filter_of(np.concatenate([w[: e + 1] for w, e in zip(words, edits, strict=True)])), classes, repeats,
+        _filter_of(np.concatenate([w[: 2 * e + 1] for w, e in zip(words, edits, strict=True)])), classes, repeats,
     )
 
 
 def _candidates(words: np.ndarray, ends: np.ndarray, passages: _Passages) -> Iterator[tuple[int, int]]:
-    """(start of a window, passage) pairs whose keys agree."""
+    """(word, passage) pairs where a walk from the word agrees with one from near the passage's start."""
     pairs = np.zeros(len(words) + 1, np.int32)
     if len(words) > 1:
         known = _known(passages.pair_filter, _pairs(words))
         known[ends[(ends > 0) & (ends < len(words))] - 1] = False
         pairs[1:-1] = np.cumsum(known)
         pairs[-1] = pairs[-2]
+    places = np.arange(len(words))
     for size in passages.classes:
-        reach = size.window - 1
-        held = np.concatenate([pairs[reach:], np.full(min(reach, len(pairs)), pairs[-1])])[: len(pairs)] - pairs
-        starts = np.flatnonzero(held[:-1] >= size.least_pairs)
+        held = pairs[np.minimum(places + size.after - 1, len(words))] - pairs[np.maximum(places - size.before, 0)]
+        starts = np.flatnonzero(held >= size.least_pairs)
         starts = starts[_known(passages.start_filter, words[starts])]
-        for at in range(0, len(starts), 50_000):
-            part = starts[at : at + 50_000]
-            keys = walk_keys(words, part, size.steps, passages.repeats)
+        for at in range(0, len(starts), WALKS):
+            part = starts[at : at + WALKS]
+            keys = walk_keys(words, part, size.steps, passages.repeats).ravel()
             first = np.searchsorted(size.keys, keys)
-            for r, s in np.argwhere(size.keys[np.minimum(first, len(size.keys) - 1)] == keys):
-                i = first[r, s]
-                while i < len(size.keys) and size.keys[i] == keys[r, s]:
-                    yield int(part[s]), int(size.owners[i])
-                    i += 1
+            met = np.flatnonzero(size.keys[np.minimum(first, len(size.keys) - 1)] == keys)
+            first, times = first[met], np.searchsorted(size.keys, keys[met], side="right") - first[met]
+            owners = size.owners[np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            found = np.unique(np.repeat(part[met % len(part)], times) * len(passages.words) + owners)
+            yield from zip((found // len(passages.words)).tolist(), (found % len(passages.words)).tolist(), strict=True)
 
 
 def _matches(texts: list[bytes], passages: _Passages) -> Iterator[tuple[int, int, int]]:
@@ -183,14 +191,13 @@ def _matches(texts: list[bytes], passages: _Passages) -> Iterator[tuple[int, int
         return
     best: dict[tuple[int, int], int] = {}
     seen: dict[int, int] = {}
-    for start, owner in sorted(set(_candidates(words, ends, passages))):
+    for start, owner in sorted(_candidates(words, ends, passages)):
         text = int(np.searchsorted(ends, start, side="right"))
         edits, size = passages.edits[owner], len(passages.words[owner])
-        until = min(start + size + 2 * edits, int(ends[text]))
-        if seen.get(owner, -1) >= min(start + size, until) or best.get((text, owner)) == 0:
+        if seen.get(owner, -1) >= min(start + size + edits, int(ends[text])) or best.get((text, owner)) == 0:
             continue
-        seen[owner] = until
-        begin = max(start - edits, int(ends[text - 1]) if text else 0)
+        seen[owner] = until = min(start + size + 4 * edits, int(ends[text]))  # far enough for the other starts of the same match
+        begin = max(start - 3 * edits, int(ends[text - 1]) if text else 0)
         found = edit_distance(passages.words[owner].tolist(), words[begin:until].tolist())
         if found <= edits:
             best[text, owner] = min(found, best.get((text, owner), found))

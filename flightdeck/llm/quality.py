@@ -3,8 +3,9 @@
 Every word gives two symbols: itself in lower case, and its form, in which
 runs of letters and digits shrink to one character (``A!!`` for a shouted
 word, ``|`` for a table's bar, ``=`` for a word equal to the one before). A
-text's features are the hashed words and the hashed form n-grams up to three,
-as counts divided by the square root of the text's length. Weights are learned
+text's features are the hashed n-grams up to three of both, as counts divided
+by the square root of the text's length: those of words tell which words stand
+together, those of forms carry over to words never seen. Weights are learned
 with follow-the-regularised-leader updates on a bounded sample of labelled
 texts; scoring is a sum of looked-up weights and needs no shuffle.
 """
@@ -23,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 from flightdeck.llm.words import WordTable, hash_words, segment_sums, text_blocks
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 #: Labelled texts that a model is fitted on at most.
 MAX_EXAMPLES = 4_000
 #: Score from which a text counts as good.
@@ -47,8 +48,16 @@ def feature_table() -> WordTable:
     return WordTable(_describe)
 
 
+def _ngrams(symbols: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the one, two and three symbols that end at each position, within its text."""
+    before = np.where(starts, np.uint64(1), np.roll(symbols, 1))
+    pair = (before * np.uint64(0x9E3779B97F4A7C15)) ^ symbols
+    triple = (np.where(starts, np.uint64(2), np.roll(pair, 1)) * np.uint64(0xC2B2AE3D27D4EB4F)) ^ symbols
+    return [symbols * np.uint64(0xD6E8FEB86659FD93), pair * np.uint64(0xFF51AFD7ED558CCD), triple * np.uint64(0xC4CEB9FE1A85EC53)]
+
+
 def text_features(texts: list[bytes], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of each word position, shape (words, 4), and where each text ends."""
+    """Feature numbers of each word position, shape (words, 6), and where each text ends."""
     numbers, ends = table.look_up([t.split() for t in texts])
     word, form = table.rows[numbers, 0], table.rows[numbers, 1]
     starts = np.zeros(len(numbers), bool)
@@ -57,10 +66,7 @@ def text_features(texts: list[bytes], table: WordTable) -> tuple[np.ndarray, np.
     again = np.zeros(len(numbers), bool)
     again[1:] = (numbers[1:] == numbers[:-1]) & ~starts[1:]
     form = np.where(again, np.uint64(61), form)
-    before = np.where(starts, np.uint64(1), np.roll(form, 1))
-    pair = (before * np.uint64(0x9E3779B97F4A7C15)) ^ form
-    triple = (np.where(starts, np.uint64(2), np.roll(pair, 1)) * np.uint64(0xC2B2AE3D27D4EB4F)) ^ form
-    features = np.stack([word, form * np.uint64(0xD6E8FEB86659FD93), pair * np.uint64(0xFF51AFD7ED558CCD), triple * np.uint64(0xC4CEB9FE1A85EC53)], axis=1)
+    features = np.stack([*_ngrams(word, starts), *_ngrams(form, starts)], axis=1)
     return (features >> np.uint64(40)).astype(np.int64) % BUCKETS, ends
 
 

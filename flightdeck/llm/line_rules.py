@@ -12,13 +12,24 @@ from pyspark.sql.functions import arrow_udf
 
 from flightdeck.llm.words import text_blocks
 
-#: Phrases of page furniture and legal notices, in lower case.
+#: Phrases of page furniture, legal notices and licences in English, Spanish, French and German, in lower case.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of service", "terms of use", "terms and conditions", "enable javascript",
     "subscribe to our newsletter", "sign up", "log in", "read more", "click here", "share this", "lorem ipsum",
+    "licensed under", "creative commons", "copyright ©", "copyright (c)",
+    "todos los derechos reservados", "política de cookies", "política de privacidad", "términos de uso", "términos y condiciones", "condiciones de uso",
+    "aviso legal", "iniciar sesión", "leer más", "haga clic aquí", "haz clic aquí", "bajo licencia", "bajo la licencia", "bajo una licencia",
+    "tous droits réservés", "politique de confidentialité", "politique de cookies", "conditions d'utilisation", "conditions d’utilisation",
+    "conditions générales", "mentions légales", "lire la suite", "cliquez ici", "sous licence", "sous la licence",
+    "alle rechte vorbehalten", "cookie-richtlinie", "datenschutzerklärung", "nutzungsbedingungen", "allgemeine geschäftsbedingungen", "impressum",
+    "weiterlesen", "hier klicken", "klicken sie hier", "lizenziert unter", "unter der lizenz",
 )
-#: Signs that part the entries of menus and tables.
+#: Signs that part the entries of menus and tables, and those that do so only where they stand alone.
 SEPARATORS = b"|<>"
+LONE_SEPARATORS = frozenset(sign.encode() for sign in "/ · • » › ► – — ::".split())
+#: Lines in a row, each of so many words at most and without end punctuation, that make a menu.
+MENU_LINES, MENU_WORDS = 5, 4
+SENTENCE_ENDS = tuple(sign.encode() for sign in ". ! ? … : ; , \" ' ” ’ » ) 。 ！ ？".split())
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\x0b\x0c\r"
 #: Share of a text's characters that may be lost with failing lines.
@@ -30,7 +41,9 @@ RESULT = (
     "n_lines: long, n_failed_lines: long, lost_share: double, cleaned: string>"
 )
 
-_BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
+#: A licence named after what it is given for, so that works released under a name or title stay.
+_LICENCE = r"(?:released|distributed|published|available) under .{0,60}licen[cs]e"
+_BOILERPLATE = re.compile("|".join([_LICENCE, *("".join(re.escape(c) if c.isascii() else f"(?:{c}|{c.upper()})" for c in phrase) for phrase in BOILERPLATE)]).encode())
 
 
 def line_passes(line: bytes) -> bool:
@@ -39,7 +52,8 @@ def line_passes(line: bytes) -> bool:
     It fails on punctuation (over a fifth of its words end in stacked
     signs such as ``!!``, or symbols make up over a tenth of it), as
     navigation (three or more menu separators, one to every six words or
-    more) and as boilerplate (a known phrase in a line of up to 20 words).
+    more; for signs that prose uses too, entries of three words or fewer) and
+    as boilerplate (a known phrase in a line of up to 20 words).
     """
     words = line.split()
     if not words:
@@ -50,9 +64,34 @@ def line_passes(line: bytes) -> bool:
     parted = letters - len(line.translate(None, SEPARATORS))
     if parted >= 3 and parted * 6 >= len(words):
         return False
+    alone = sum(map(LONE_SEPARATORS.__contains__, words))
+    if alone >= 2 and (alone + 1) * 4 > len(words):
+        return False
     return len(words) > 20 or not _BOILERPLATE.search(line.lower())
 
 
+def passing_lines(lines: list[bytes]) -> list[bytes]:
+    """The lines that read like prose, by themselves and among their neighbours.
+
+    Five or more short lines in a row without end punctuation are a menu with
+    one entry to a line; blank lines between them do not part it.
+    """
+    passed = [line_passes(line) for line in lines]
+    run: list[int] = []
+    for at, line in enumerate([*lines, b"."]):
+        bare = line.strip()
+        if not bare:
+            continue
+        if not bare.endswith(SENTENCE_ENDS) and len(bare.split(None, MENU_WORDS)) <= MENU_WORDS:
+            run.append(at)
+            continue
+        if len(run) >= MENU_LINES:
+            for entry in run:
+                passed[entry] = False
+        run = []
+    return [line for line, good in zip(lines, passed, strict=True) if good]
+
+
 def repeated_words(words: list[bytes], window: int = 3) -> int:
     """Words that lie in a run of ``window`` words found twice or more."""
     if len(words) <= window:
@@ -83,7 +122,7 @@ def judge_lines(text: bytes, with_text: bool = True) -> tuple:
     filled = [line for line in lines if line.strip(SPACE)]
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or repeated > MAX_REPEATED * len(words)
-    passed = [line for line in lines if line_passes(line)]
+    passed = passing_lines(lines)
     lost = 1 - sum(len(line) + 1 for line in passed) / (len(text) + 1)
     return (
         len(words), len(packed.decode()), len(packed) - len(packed.translate(None, SYMBOLS)), len(filled) - len(set(filled)), repeated,

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.words import hash_words, text_blocks
+from flightdeck.llm.words import hash_words, plain_words, text_blocks
 
 #: Passage text that tasks hold at once.
 BLOCK_CHARS = 10_000_000
@@ -45,14 +45,6 @@ STEPS_PER_WORD = 1.2
 WALKS = 50_000
 GROWTH = 1.5
 
-_PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
-
-
-def plain_words(text: bytes) -> list[bytes]:
-    """Words of letters and digits, A-Z in lower case."""
-    return text.translate(_PLAIN).split()
-
-
 def _pairs(words: np.ndarray) -> np.ndarray:
     return (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[1:]
 

@@ -50,3 +50,16 @@ def linked_groups(links: DataFrame) -> DataFrame:
         further = moved.select(F.col("node").alias("root"), F.col("root").alias("next"))
         roots = roots.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
     return roots
+
+
+def lowest_linked(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For ``nodes`` (node, own) the lowest ``own`` of all that ``links`` (a, b) reach, as ``first``.
+
+    The lowest value of each linked group is stored before it is joined to the
+    group's nodes, so that Spark can split the join where a group is large.
+    """
+    roots = linked_groups(links)
+    linked = nodes.join(roots, "node")
+    lowest = linked.groupBy("root").agg(F.min("own").alias("first")).checkpoint()
+    found = roots.join(lowest, "root").select("node", "first")
+    return nodes.join(found, "node", "left").select("node", F.coalesce("first", "own").alias("first"))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import decontamination, language_id, language_model, line_rules, packing, personal_data, quality, simhash, token_counts, url_filter
+from flightdeck.llm import (
+    alignment, decontamination, language_id, language_model, lexical_search, line_rules, packing, personal_data, quality, shingle_join, simhash, token_counts, url_filter,
+)
 from flightdeck.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -95,3 +97,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and the smallest id among its near-duplicates."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def ranked_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.alignment_scores(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_VOCABULARY))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles of every document, and the smallest id among those with nearly the same shingles."""
+    return shingle_join.similar_texts(_table(spark, data_dir, "documents"))

@@ -59,3 +59,9 @@ def clock_minutes(text: Column) -> Column:
     """Minutes after midnight of an ``hhmm`` clock text of one to four digits (``2400`` gives 1440), else NULL."""
     value = text.cast("int")
     return F.when(text.rlike(CLOCK_PATTERN), (F.floor(value / 100) * 60 + value % 100).cast("int"))
+
+
+def clock_minutes(clock: Column) -> Column:
+    """Minutes after midnight of a four-digit clock time (0000 to 2359, or 2400); NULL for other text."""
+    minutes = F.substring(clock, 1, 2).try_cast("int") * 60 + F.substring(clock, 3, 2).try_cast("int")
+    return F.when(clock.rlike(r"\A(([01][0-9]|2[0-3])[0-5][0-9]|2400)\z"), minutes)

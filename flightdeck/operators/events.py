@@ -34,6 +34,8 @@ WIRE_SCHEMA = T.StructType(
 # Parse-only schema: every field is ignored, so a record is flagged only for bad syntax.
 _SYNTAX_PROBE = T.StructType([T.StructField("_corrupt_record", T.StringType())])
 
+_VALUE_PROBE = T.StructType([T.StructField("value", T.StringType())])
+
 # Text shaped like one JSON object: optional white space, braces at both ends.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
@@ -49,8 +51,13 @@ def _objects(text: Column, schema: T.StructType) -> Column:
 
 
 def _one_object(text: Column, objects: Column) -> Column:
-    """Whether the text is exactly one JSON object, with nothing before or after it."""
-    return F.coalesce(F.is_valid_utf8(text) & text.rlike(_OBJECT_SHAPE) & (F.size(objects) == 1), F.lit(False))
+    """Whether the text is exactly one JSON object, with nothing before or after it.
+
+    A bracket in the text could end the array of ``objects`` early, and a brace
+    the value of a field, with the rest unread. No text does both.
+    """
+    value = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), _VALUE_PROBE, JSON_OPTIONS)["value"]
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(_OBJECT_SHAPE) & (F.size(objects) == 1) & value.isNotNull(), F.lit(False))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import flights
+from flightdeck.functions.parsing import clock_minutes
 
 
 def airport_disruption_days(enriched: DataFrame, days: int = 28) -> DataFrame:
@@ -36,10 +37,33 @@ def airport_disruption_days(enriched: DataFrame, days: int = 28) -> DataFrame:
     return past.withColumn("disruption_score", F.when(known, F.round(score, 4)))
 
 
-def _day_minutes(clock: Column) -> Column:
-    """Minutes after midnight of a four-digit clock time (0000 to 2359, or 2400); NULL for other text."""
-    minutes = F.substring(clock, 1, 2).try_cast("int") * 60 + F.substring(clock, 3, 2).try_cast("int")
-    return F.when(clock.rlike(r"\A(([01][0-9]|2[0-3])[0-5][0-9]|2400)\z"), minutes)
+def airports_disrupted_together(disruption_days: DataFrame, min_score: float = 2.0) -> DataFrame:
+    """Pairs of airports with a disruption day in common, and ``lift``: how much more often than chance their days coincide.
+
+    Takes the rows of ``airport_disruption_days``. An airport is disrupted on
+    days with a score of ``min_score`` or more. Flights are already summed up,
+    so the join by day grows with the airports, not with the traffic.
+    """
+    disrupted = disruption_days.where(F.col("disruption_score") >= min_score).select("AirportCode", "flight_date")
+    days = disrupted.groupBy("AirportCode").agg(F.count(F.lit(1)).alias("days"))
+    first, second = (disrupted.select(F.col("AirportCode").alias(side), "flight_date") for side in ("airport_a", "airport_b"))
+    common = first.join(second, "flight_date").where("airport_a < airport_b").groupBy("airport_a", "airport_b").agg(F.count(F.lit(1)).alias("common_days"))
+    all_days = disruption_days.agg(F.count_distinct("flight_date")).first()[0]
+    return (
+        common.join(days.select(F.col("AirportCode").alias("airport_a"), F.col("days").alias("days_a")), "airport_a")
+        .join(days.select(F.col("AirportCode").alias("airport_b"), F.col("days").alias("days_b")), "airport_b")
+        .select("airport_a", "airport_b", "common_days", "days_a", "days_b", (F.col("common_days") * all_days / (F.col("days_a") * F.col("days_b"))).alias("lift"))
+    )
+
+
+def scheduled_flights(enriched: DataFrame) -> DataFrame:
+    """Flights with a parsed date and valid clock times, with scheduled ``departure`` and ``arrival`` in minutes since 1970.
+
+    An arrival earlier in the day than the departure is on the next day.
+    """
+    date, departs, arrives = F.unix_date("FlightDateParsed").cast("long") * 1440, clock_minutes(F.col("CRSDepTime")), clock_minutes(F.col("CRSArrTime"))
+    times = {"departure": date + departs, "arrival": date + arrives + F.when(arrives < departs, 1440).otherwise(0)}
+    return enriched.withColumns(times).where("departure is not null and arrival is not null")
 
 
 def missed_connection_risk(enriched: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
@@ -55,12 +79,7 @@ def missed_connection_risk(enriched: DataFrame, shortest: int = 30, longest: int
     length of the period, not with its flights. Connections back to the
     first airport are counted the same way per airport pair, and taken off.
     """
-    date, departs, arrives = F.unix_date("FlightDateParsed").cast("long") * 1440, _day_minutes(F.col("CRSDepTime")), _day_minutes(F.col("CRSArrTime"))
-    timed = enriched.select(
-        "Origin", "Dest", "Cancelled", "ArrDelayMinutes",
-        (date + departs).alias("departure"),
-        (date + arrives + F.when(arrives < departs, 1440).otherwise(0)).alias("arrival"),
-    ).where("departure is not null and arrival is not null")
+    timed = scheduled_flights(enriched)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     onward = timed.where("not Cancelled <=> 1").select(
         F.col("Origin").alias("airport"), F.col("Dest").alias("other"), F.col("departure").alias("minute"), one.alias("departures"), zero.alias("made"), zero.alias("missed")

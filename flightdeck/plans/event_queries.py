@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.operators import events
+from flightdeck.operators import events, schedules
+from flightdeck.plans.flight_queries import enriched_input
 from flightdeck.sources.tables import read_table
 
 MESSAGES_TABLE = "flight_messages"
@@ -81,3 +82,8 @@ def late_event_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every flight and day: the latest event of each."""
     return events.live_status_board(messages(spark, data_dir))
+
+
+def event_schedule_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the last flight scheduled on its route by the same weekday and time a year before."""
+    return schedules.event_schedule_match(messages(spark, data_dir), enriched_input(spark, data_dir))

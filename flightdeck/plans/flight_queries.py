@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.operators import cleaning, data_quality, delay_model, enrichment, flight_analytics, flight_risk, marts, network, sketches
-from flightdeck.plans import batch, incremental, refresh
+from flightdeck.operators import cleaning, data_quality, delay_levels, delay_model, enrichment, flight_analytics, flight_risk, marts, network, schedules, sketches
+from flightdeck.plans import batch, incremental, refresh, reports
 from flightdeck.schemas import ENRICHED_COLUMNS
-from flightdeck.session import checkpoint_dir, local_path, new_run_root
+from flightdeck.session import local_path, new_run_root
 from flightdeck.sources import tables
 from flightdeck.sources.warehouse import JdbcSettings
 from flightdeck.sources.warehouse import publish_marts as publish_marts_to
@@ -50,9 +50,8 @@ def enriched_input(spark: SparkSession, data_dir: str, reason_mode: str = "argma
 
 
 def materialized_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched flights computed once and checkpointed, for jobs that build several outputs from them."""
-    checkpoint_dir(spark)
-    return enriched_input(spark, data_dir).checkpoint()
+    """Enriched flights written once as Parquet, for jobs that read them several times; each reads only its own columns."""
+    return _written(spark, enriched_input(spark, data_dir), "enriched")
 
 
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -231,9 +230,27 @@ hub_min_hops = _enriched_report(network.hub_min_hops)
 airport_disruption_days = _enriched_report(flight_risk.airport_disruption_days)
 missed_connection_risk = _enriched_report(flight_risk.missed_connection_risk)
 monthly_delay_forecast = _enriched_report(flight_risk.monthly_delay_forecast)
+delay_level_shifts = _enriched_report(delay_levels.delay_level_shifts)
 delay_risk_model = _enriched_report(delay_model.delay_risk_model)
 
 
+def flight_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched table, then build sixteen reports from it; each report's name and rows."""
+    root = new_run_root(spark, "reports")
+    tables.write_partitioned(enriched_input(spark, data_dir), f"{root}/{batch.ENRICHED_PATH}")
+    return reports.refresh_reports(spark, root)
+
+
+def airports_disrupted_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of airports with common disruption days, and how much more often than chance these coincide."""
+    return flight_risk.airports_disrupted_together(_written(spark, airport_disruption_days(spark, data_dir), "disruption_days"))
+
+
+def earliest_arrival_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest scheduled arrival at every airport for a traveller who sets out from the busiest origin on 2024-07-01."""
+    return schedules.earliest_arrivals(materialized_enriched(spark, data_dir))
+
+
 def local_warehouse(spark: SparkSession, root: str) -> JdbcSettings:
     """An embedded Derby database under ``root``, for single-machine runs only.
 

@@ -2,7 +2,8 @@
 
 Only the stored tables and the new rows are read. A flight key holds the
 flight's date, so all its rows fall in one Year and Month partition, and only
-partitions that new rows fall in are merged and replaced.
+partitions that new rows fall in are merged, and only those that this changes
+are replaced.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,10 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def _in_months(months: list[Row]) -> Column:
+    return reduce(lambda a, b: a | b, (F.col("Year").eqNullSafe(r.Year) & F.col("Month").eqNullSafe(r.Month) for r in months))
+
+
 def refresh_enriched(spark: SparkSession, typed_rows: DataFrame, out_root: str, landing_batch: str) -> DataFrame:
     """Merge typed rows into the enriched table under ``out_root`` and rebuild the marts from it.
 
@@ -55,16 +60,19 @@ def refresh_enriched(spark: SparkSession, typed_rows: DataFrame, out_root: str,
     if touched:
         merged = incoming
         if stored is not None:
-            in_touched = reduce(lambda a, b: a | b, (F.col("Year").eqNullSafe(r.Year) & F.col("Month").eqNullSafe(r.Month) for r in touched))
-            merged = stored.where(in_touched).select("Year", "Month", *FLIGHT_COLUMNS, F.lit(False).alias("_new")).union(incoming)
+            merged = stored.where(_in_months(touched)).select("Year", "Month", *FLIGHT_COLUMNS, F.lit(False).alias("_new")).union(incoming)
         flights = cleaning.dedup_flights(merged.drop("Year", "Month"))
         marked = enrichment.enrich_flights(flights, carry=("_new",))
         tables.write_table(marked, f"{staging}/merged")
         marked = tables.read_table(spark, f"{staging}/merged")
+        changed = []
         for r in marked.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("after"), F.count_if("_new").alias("changed")).collect():
             before = counts.get((r.Year, r.Month), (0,))[0]
+            if r.changed:
+                changed.append(r)
             counts[r.Year, r.Month] = (before, r.after, r.after - before, r.changed - (r.after - before))
-        tables.replace_partitions(marked.drop("_new"), path)
+        if changed:
+            tables.replace_partitions(marked.where(_in_months(changed)).drop("_new"), path)
     # Both staged copies were made by this call and are no longer read.
     tables.remove_own_folder(spark, staging)
     if counts:

@@ -1,6 +1,7 @@
 """Benchmark passages inside documents, found within a bounded edit distance over words.
 
-Texts are compared as words of letters and digits in lower case. A passage of
+Texts are compared as words of letters and digits in lower case; in scripts
+that put no space between words, each character is one. A passage of
 ``n`` words matches where at most ``(1 - similarity) * n`` word edits turn it
 into a stretch of the document.
 
@@ -14,6 +15,9 @@ into a stretch of the document.
    ``edits`` of these are left, so a lost or rewritten beginning hides nothing.
 3. Every candidate is verified by its exact edit distance.
 
+Passages of a few words, where an edit leaves nothing that tells them from
+ordinary prose, are found by equality.
+
 Passages are taken in blocks of bounded size, which every task gets whole;
 documents are read once a block and never shuffled.
 """
@@ -21,6 +25,7 @@ documents are read once a block and never shuffled.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -45,6 +50,23 @@ STEPS_PER_WORD = 1.2
 WALKS = 50_000
 GROWTH = 1.5
 
+#: Characters of scripts without spaces in UTF-8: Thai and Lao, Burmese and Khmer, Japanese syllables, ideographs.
+_UNSPACED = re.compile(rb"\xe0[\xb8-\xbb].|\xe1[\x80-\x82\x9e\x9f].|\xe3[\x81-\x83].|[\xe4-\xe9]..", re.DOTALL)
+
+
+def text_units(text: bytes) -> list[bytes]:
+    """Words of a text, and characters where its script has no spaces."""
+    return plain_words(_UNSPACED.sub(rb" \g<0> ", text) if _UNSPACED.search(text) else text)
+
+
+def _stretches(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every stretch of ``size`` words."""
+    keys = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for at in range(size):
+        keys = (keys ^ words[at : at + len(keys)]) * np.uint64(0x9E3779B97F4A7C15)
+    return keys
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     return (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[1:]
 
@@ -119,19 +141,25 @@ class _Passages:
     start_filter: np.ndarray
     classes: list[_SizeClass]
     repeats: int
+    short: dict[int, dict[int, list[int]]]
 
 
 def _prepare(items: pa.Table, similarity: float, min_words: int, recall: float) -> _Passages | None:
-    words = [hash_words(plain_words((text or "").encode())) for text in items["text"].to_pylist()]
-    kept = [i for i, w in enumerate(words) if len(w) >= min_words]
+    words = [hash_words(text_units((text or "").encode())) for text in items["text"].to_pylist()]
+    kept = [i for i, w in enumerate(words) if len(w)]
     if not kept:
         return None
     words = [words[i] for i in kept]
-    edits = [int((1 - similarity) * len(w) + 1e-9) for w in words]
+    edits = [int((1 - similarity) * len(w) + 1e-9) if len(w) >= min_words else 0 for w in words]
+    long = [i for i, w in enumerate(words) if len(w) >= min_words]
+    short: dict[int, dict[int, list[int]]] = {}
+    for i, w in enumerate(words):
+        if len(w) < min_words:
+            short.setdefault(len(w), {}).setdefault(int(_stretches(w, len(w))[0]), []).append(i)
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
     by_size: dict[int, list[int]] = {}
-    for i, w in enumerate(words):
-        by_size.setdefault(int(math.log(len(w) / min_words) / math.log(GROWTH) + 1e-9), []).append(i)
+    for i in long:
+        by_size.setdefault(int(math.log(len(words[i]) / min_words) / math.log(GROWTH) + 1e-9), []).append(i)
     classes = []
     for owners in by_size.values():
         own = [words[i] for i in owners]
@@ -145,8 +173,8 @@ def _prepare(items: pa.Table, similarity: float, min_words: int, recall: float)
         least = min(len(words[i]) - 1 - 2 * edits[i] for i in owners)
         classes.append(_SizeClass(3 * max(edits[i] for i in owners), max(len(words[i]) + edits[i] for i in owners), least, steps, flat[order], owner[order]))
     return _Passages(
-        items["id"].combine_chunks().take(pa.array(kept)), words, edits, _filter_of(np.concatenate([_pairs(w) for w in words])),
-        _filter_of(np.concatenate([w[: 2 * e + 1] for w, e in zip(words, edits, strict=True)])), classes, repeats,
+        items["id"].combine_chunks().take(pa.array(kept)), words, edits, _filter_of(np.concatenate([np.zeros(0, np.uint64), *(_pairs(words[i]) for i in long)])),
+        _filter_of(np.concatenate([np.zeros(0, np.uint64), *(words[i][: 2 * edits[i] + 1] for i in long)])), classes, repeats, short,
     )
 
 
@@ -176,7 +204,7 @@ def _candidates(words: np.ndarray, ends: np.ndarray, passages: _Passages) -> Ite
 
 def _matches(texts: list[bytes], passages: _Passages) -> Iterator[tuple[int, int, int]]:
     """(text, passage, edits) for every passage found in a text, with its fewest edits there."""
-    split = [plain_words(t) for t in texts]
+    split = [text_units(t) for t in texts]
     ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
     words = hash_words(chain.from_iterable(split))
     if not len(words):
@@ -193,6 +221,12 @@ def _matches(texts: list[bytes], passages: _Passages) -> Iterator[tuple[int, int
         found = edit_distance(passages.words[owner].tolist(), words[begin:until].tolist())
         if found <= edits:
             best[text, owner] = min(found, best.get((text, owner), found))
+    for size, owners in passages.short.items():
+        keys = _stretches(words, size)
+        for at in np.flatnonzero(np.isin(keys, np.fromiter(owners, np.uint64))).tolist():
+            text = int(np.searchsorted(ends, at, side="right"))
+            if at + size <= ends[text]:
+                best |= {(text, owner): 0 for owner in owners[int(keys[at])]}
     for (text, owner), found in best.items():
         yield text, owner, found
 
@@ -205,7 +239,8 @@ def contaminated(
 
     ``similarity`` is 1 minus the word edits over the passage's words; the
     best place in the document counts. Passages under ``min_words`` words are
-    too short to tell a leak from ordinary prose and are left out. Null texts
+    found where they stand word for word. Passages are taken in blocks of
+    bounded size, and documents are read once for each block. Null texts
     hold nothing; repeated documents or passages each give their rows; an
     empty side gives no rows.
     """

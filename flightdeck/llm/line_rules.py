@@ -12,17 +12,21 @@ from pyspark.sql.functions import arrow_udf
 
 from flightdeck.llm.words import text_blocks
 
-#: Phrases of page furniture, legal notices and licences in English, Spanish, French and German, in lower case.
+#: Phrases of legal notices and licences in English, Spanish, French and German, in lower case.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of service", "terms of use", "terms and conditions", "enable javascript",
-    "subscribe to our newsletter", "sign up", "log in", "read more", "click here", "share this", "lorem ipsum",
-    "licensed under", "creative commons", "copyright ©", "copyright (c)",
+    "subscribe to our newsletter", "lorem ipsum", "licensed under", "creative commons", "copyright ©", "copyright (c)",
     "todos los derechos reservados", "política de cookies", "política de privacidad", "términos de uso", "términos y condiciones", "condiciones de uso",
-    "aviso legal", "iniciar sesión", "leer más", "haga clic aquí", "haz clic aquí", "bajo licencia", "bajo la licencia", "bajo una licencia",
+    "aviso legal", "bajo licencia", "bajo la licencia", "bajo una licencia",
     "tous droits réservés", "politique de confidentialité", "politique de cookies", "conditions d'utilisation", "conditions d’utilisation",
-    "conditions générales", "mentions légales", "lire la suite", "cliquez ici", "sous licence", "sous la licence",
+    "conditions générales", "mentions légales", "sous licence", "sous la licence",
     "alle rechte vorbehalten", "cookie-richtlinie", "datenschutzerklärung", "nutzungsbedingungen", "allgemeine geschäftsbedingungen", "impressum",
-    "weiterlesen", "hier klicken", "klicken sie hier", "lizenziert unter", "unter der lizenz",
+    "lizenziert unter", "unter der lizenz",
+)
+#: Phrases of buttons and links, which ordinary sentences hold too: they count where they make up half of a line or more.
+BUTTONS = (
+    "sign up", "log in", "read more", "click here", "share this", "iniciar sesión", "leer más", "haga clic aquí", "haz clic aquí",
+    "lire la suite", "cliquez ici", "weiterlesen", "hier klicken", "klicken sie hier",
 )
 #: Signs that part the entries of menus and tables, and those that do so only where they stand alone.
 SEPARATORS = b"|<>"
@@ -43,7 +47,17 @@ RESULT = (
 
 #: A licence named after what it is given for, so that works released under a name or title stay.
 _LICENCE = r"(?:released|distributed|published|available) under .{0,60}licen[cs]e"
-_BOILERPLATE = re.compile("|".join([_LICENCE, *("".join(re.escape(c) if c.isascii() else f"(?:{c}|{c.upper()})" for c in phrase) for phrase in BOILERPLATE)]).encode())
+_LETTER = rb"[0-9A-Za-z\x80-\xff]"
+
+
+def _phrases(phrases: tuple[str, ...], *patterns: str) -> re.Pattern[bytes]:
+    """Finds any of the phrases or patterns where it is not part of a longer word; letters beyond ASCII match in upper case too."""
+    spelled = ["".join(re.escape(c) if c.isascii() else f"(?:{c}|{c.upper()})" for c in phrase) for phrase in phrases]
+    found = "|".join([*patterns, *spelled]).encode()
+    return re.compile(rb"(?:(?<!%b)|(?!%b))(?:%b)(?:(?!%b)|(?<!%b))" % (_LETTER, _LETTER, found, _LETTER, _LETTER))
+
+
+_BOILERPLATE, _BUTTON = _phrases(BOILERPLATE, _LICENCE), _phrases(BUTTONS)
 
 
 def line_passes(line: bytes) -> bool:
@@ -53,7 +67,8 @@ def line_passes(line: bytes) -> bool:
     signs such as ``!!``, or symbols make up over a tenth of it), as
     navigation (three or more menu separators, one to every six words or
     more; for signs that prose uses too, entries of three words or fewer) and
-    as boilerplate (a known phrase in a line of up to 20 words).
+    as boilerplate (a notice in a line of up to 20 words, or the words of buttons
+    as half of it or more).
     """
     words = line.split()
     if not words:
@@ -67,7 +82,10 @@ def line_passes(line: bytes) -> bool:
     alone = sum(map(LONE_SEPARATORS.__contains__, words))
     if alone >= 2 and (alone + 1) * 4 > len(words):
         return False
-    return len(words) > 20 or not _BOILERPLATE.search(line.lower())
+    if len(words) > 20:
+        return True
+    line = line.lower()
+    return not _BOILERPLATE.search(line) and 2 * sum(len(found.split()) for found in _BUTTON.findall(line)) < len(words)
 
 
 def passing_lines(lines: list[bytes]) -> list[bytes]:

@@ -6,7 +6,7 @@ each other. A pair of ids is counted in how many documents link it.
 
 Tasks work on whole Arrow columns: token lists are flattened with the index of
 their document, segmented cumulative sums of token sizes give the ends, and
-hash joins on document and end find the groups, then the links. Spark merges
+a hash join on document and end finds the groups. Spark merges
 the partial counts of the tasks.
 """
 
@@ -29,6 +29,8 @@ from flightdeck.llm.words import segment_sums, text_blocks
 
 #: Pairs of ids that tasks hold: those that make up at least this share of all documents' pairs, so at most its inverse.
 FREQUENT_SHARE = 2.0**-20
+#: Bytes of text aligned at once, links made at once, and rows scored at once, which bound the temporary arrays of a task.
+BLOCK_BYTES, LINKS, ROWS = 1_000_000, 4_000_000, 1_000
 #: Places of the document in keys of document and end.
 DOCUMENT = 1 << 32
 
@@ -65,16 +67,36 @@ def _spelled(tokens: pa.ListArray, pieces: pa.LargeBinaryArray) -> Iterator[memo
     return (content[start:end] for start, end in zip(at, at[1:], strict=False))
 
 
-def _ends(tokens: pa.ListArray, pieces: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
+def _ends(tokens: pa.ListArray, pieces: pa.LargeBinaryArray) -> tuple[pa.Array, pa.Array]:
     """The tokens' ids, and for each its text's number and the byte it ends at as one key."""
     ids, text = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
     running = np.concatenate([np.zeros(1, np.int64), pc.cumulative_sum(pc.binary_length(pieces).take(ids)).to_numpy()])
-    return ids, text * DOCUMENT + running[1:] - running[tokens.offsets.to_numpy()[:-1]][text]
+    return ids, pa.array(text * DOCUMENT + running[1:] - running[tokens.offsets.to_numpy()[:-1]][text])
 
 
-def _in_group(group: np.ndarray, ids: pa.Array, name: str) -> pa.Table:
-    """How often each id occurs in each group."""
-    return pa.table({"group": group, name: ids}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).rename_columns({"count_all": f"n_{name}"})
+def _linked(ids: np.ndarray, others: np.ndarray, group: np.ndarray, size: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id with each of the others in its group, as sorted numbers without repeats, and how often each pair occurs.
+
+    The others of a group follow each other from ``first``; ``size`` tells
+    how many there are. Links are made in blocks, so that a long group takes
+    no more memory than its distinct pairs.
+    """
+    links = size[group]
+    made = np.cumsum(links)
+    found, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    at = 0
+    while at < len(ids):
+        until = max(at + 1, int(np.searchsorted(made, made[at] + LINKS)))
+        part, each = slice(at, until), links[at:until]
+        within = np.arange(int(each.sum())) - np.repeat(np.cumsum(each) - each, each)
+        pairs, often = np.unique(np.repeat(ids[part], each) + others[np.repeat(first[group[part]], each) + within], return_counts=True)
+        found.append(pairs)
+        times.append(often)
+        at = until
+    if len(found) == 2:
+        return found[1], times[1]
+    pairs, where = np.unique(np.concatenate(found), return_inverse=True)
+    return pairs, np.bincount(where, np.concatenate(times), len(pairs)).astype(np.int64)
 
 
 def align(texts: list[bytes], pair: TokenizerPair) -> list[pa.Array]:
@@ -92,23 +114,20 @@ def align(texts: list[bytes], pair: TokenizerPair) -> list[pa.Array]:
     text_of = bounds // DOCUMENT
     per_text = lambda values: np.bincount(text_of, values, len(texts)).astype(np.int64)
 
-    links = _in_group(groups[0], a, "a").join(_in_group(groups[1], b, "b"), "group", join_type="inner", use_threads=False)
-    links = pa.table({"text": text_of[links["group"].to_numpy()], "a": links["a"], "b": links["b"], "times": pc.multiply(links["n_a"], links["n_b"])})
-    links = links.group_by(["text", "a", "b"], use_threads=False).aggregate([("times", "sum")])
-    order = np.argsort(links["text"].to_numpy(), kind="stable")
-    links = links.take(pa.array(order))
-    offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(links["text"].to_numpy(), minlength=len(texts)))]), pa.int32())
-
     before = [np.concatenate([np.zeros(1, np.int64), np.cumsum(size)]) for size in sizes]
+    a, b = a.to_numpy().astype(np.int64), b.to_numpy().astype(np.int64)
+    links, times = _linked((a_ends.to_numpy() // DOCUMENT * pair.ids + a) * pair.ids, b, groups[0], sizes[1], before[1])
+    texts_linked, ids = np.divmod(links, pair.ids**2)
+    offsets = pa.array(np.searchsorted(texts_linked, np.arange(len(texts) + 1)), pa.int32())
     written = np.zeros(len(a) + len(b), np.int64)
-    for ids, group, own, other, shift, sign in ((a, groups[0], before[0], before[1], 0, 1), (b, groups[1], before[1], before[0], 1, 2)):
-        at = np.arange(len(ids))
-        written[at + other[group + shift]] = ids.to_numpy() + pair.ids * np.where(at + 1 == own[group + 1], sign, 0)
+    for own_ids, group, own, other, shift, sign in ((a, groups[0], before[0], before[1], 0, 1), (b, groups[1], before[1], before[0], 1, 2)):
+        at = np.arange(len(own_ids))
+        written[at + other[group + shift]] = own_ids + pair.ids * np.where(at + 1 == own[group + 1], sign, 0)
     line = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_text(sizes[0] + sizes[1]))]), pa.int32()), pa.array(written))
     digests = [hashlib.sha256(groups[:-1]).hexdigest() if len(groups) else "" for groups in _spelled(line, pair.written)]
     return [
         pa.array(per_text(sizes[0])), pa.array(per_text(sizes[1])), pa.array(per_text(np.ones(len(bounds)))), pa.array(per_text(sizes[0] * sizes[1])), pa.array(digests, pa.string()),
-        *(pa.ListArray.from_arrays(offsets, links[name].combine_chunks().cast(pa.int32())) for name in ("a", "b", "times_sum")),
+        *(pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (ids // pair.ids, ids % pair.ids, times)),
     ]
 
 
@@ -124,7 +143,7 @@ def token_links(documents: DataFrame, byte_vocabulary: str, piece_model: str, id
         pair = TokenizerPair(byte_vocabulary, piece_model)
         for batch in batches:
             at = 0
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)), *align(block, pair)], names)
                 at += len(block)
 
@@ -167,7 +186,7 @@ def alignment_scores(documents: DataFrame, byte_vocabulary: str, piece_model: st
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, often, best = shared.value
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             a, b, times = (batch.column(name) for name in ("a", "b", "times"))
             ends = np.cumsum(pc.list_value_length(a).to_numpy())
             own, n = a.flatten().to_numpy().astype(np.int64) * DOCUMENT + b.flatten().to_numpy(), times.flatten().to_numpy().astype(np.int64)

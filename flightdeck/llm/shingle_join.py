@@ -12,19 +12,22 @@ meetings, which grow with the square of the sets.
 
 Sets that share a key are candidates. A bit sketch, which never shows more
 differences than there are, rules most out, and the rest are compared whole.
-Each key's sets first meet the lowest among them; only those that this leaves
-in different groups are compared with each other, in tiles.
+Each set first meets the one that is lowest under most of its keys, then the
+lowest of its other keys; only sets that this leaves in different groups are
+compared with each other, in tiles. Only keys and sketches are stored for all
+texts; the few sets compared whole are made again from their texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -39,6 +42,8 @@ BAND_GROWTH = 1.6
 PAIR_COST = 0.05
 #: Bits of a sketch: about one for each element, within these bounds.
 LEAST_BITS, MOST_BITS = 64, 1 << 14
+#: Sizes that bands are planned for, and documents whose ids tasks hold at once.
+LARGEST, HELD_IDS = 1 << 31, 1_000_000
 #: Sets under one key that one task compares at once, and rows of a tile.
 SLICE, TILE = 2048, 256
 
@@ -86,13 +91,13 @@ def most_differences(sizes: int, percent: int) -> int:
 
 
 def plan_bands(counts: dict[int, int], percent: int) -> list[Band]:
-    """Bands for all sizes in ``counts`` (sets of each size), each with its cheapest complete allocation."""
+    """Bands for sets of any size, each with the cheapest complete allocation for ``counts``, the expected number of sets by size."""
     bands, low = [], 1
-    while counts and low <= max(counts):
+    while low < LARGEST:
         high = max(int(low * BAND_GROWTH), -(-low * 100 // percent))
         wanted = most_differences(2 * high, percent) + 1
         sets = sum(n for size, n in counts.items() if low * percent <= 100 * size and size <= high)
-        doubled = np.arange(wanted // 2 + 1)
+        doubled = np.arange(wanted // 2 + 1) if sets else np.zeros(1, np.int64)
         segments = wanted - doubled
         held = np.sqrt(low * high) / segments
         meetings = np.exp(-2 * held) * (segments + doubled * held * 2)
@@ -104,56 +109,74 @@ def plan_bands(counts: dict[int, int], percent: int) -> list[Band]:
 
 
 def segment_keys(elements: np.ndarray, bands: list[Band], percent: int) -> np.ndarray:
-    """Keys of a set in its own band and, if larger sets there may be similar, in the next."""
+    """Keys of a set in its own band and, if larger sets there may be similar, in the next.
+
+    A set uses no more segments than it takes to meet the largest set that may
+    be similar; they come first, so that two sets always use the smaller one's.
+    """
     size, keys = len(elements), [np.zeros(0, np.uint64)]
+    wanted = most_differences(size + size * 100 // percent, percent) + 1
     for number, band in enumerate(bands):
-        if not band.low * percent <= 100 * size or size > band.high or band.segments == 1 and not band.neighbourhoods:
+        if band.low * percent > 100 * size:
+            break
+        if size > band.high or wanted == 1:
             continue
-        bounds = np.array([(i << 64) // band.segments for i in range(band.segments)], np.uint64)
-        at = np.append(np.searchsorted(elements, bounds), size)
+        used = min(band.segments, max(wanted - band.neighbourhoods, -(-wanted // 2)))
+        bounds = np.array([(i << 64) // band.segments for i in range(min(used + 1, band.segments))], np.uint64)
+        at = np.append(np.searchsorted(elements, bounds), size)[: used + 1]
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements)])
         sums = running[at[1:]] - running[at[:-1]]
-        segment = np.arange(band.segments)
-        if band.neighbourhoods:
-            inside = np.repeat(segment[: band.neighbourhoods], np.diff(at[: band.neighbourhoods + 1]))
+        segment = np.arange(used)
+        if doubled := min(used, band.neighbourhoods):
+            inside = np.repeat(segment[:doubled], np.diff(at[: doubled + 1]))
             sums = np.concatenate([sums, sums[inside] - elements[: len(inside)]])
             segment = np.concatenate([segment, inside])
         keys.append((sums ^ ((segment + (number << 40)).astype(np.uint64) * _MIX)) * _MIX)
     return np.concatenate(keys)
 
 
-def _sets(documents: DataFrame, shingle: int) -> DataFrame:
-    """Every document (id, text) with its set: ``n``, a hash of the whole set as ``node``, ``sketch`` and ``elements``."""
+def _hashed(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
+
+
+def _node(elements: np.ndarray) -> int:
+    return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).view(np.int64))
+
+
+def _sets(documents: DataFrame, shingle: int, bands: list[Band], percent: int) -> DataFrame:
+    """Every document (id, text) with the size of its set ``n``, a hash of the whole set as ``node``, ``sketch`` and ``keys``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for block in text_blocks(batch.column(1)):
                 sets = [shingle_set(text, shingle) for text in block]
-                ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-                nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(at, len(block)), pa.array(np.diff(ends.to_numpy()).astype(np.int64)), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                        pa.array([sketch_of(s).tobytes() if len(s) else b"" for s in sets], pa.binary()),
-                        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64))),
+                        batch.column(0).slice(at, len(block)), pa.array(list(map(len, sets)), pa.int64()), pa.array(list(map(_node, sets)), pa.int64()),
+                        pa.array([sketch_of(s).tobytes() if len(s) else b"" for s in sets], pa.binary()), _hashed([segment_keys(s, bands, percent) for s in sets]),
                     ],
-                    ["id", "n", "node", "sketch", "elements"],
+                    ["id", "n", "node", "sketch", "keys"],
                 )
                 at += len(block)
 
     id_type = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(build, f"id {id_type}, n long, node long, sketch binary, elements array<long>")
+    return documents.mapInArrow(build, f"id {id_type}, n long, node long, sketch binary, keys array<long>")
+
 
+def _whole_sets(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """The ``elements`` of the ``wanted`` sets (node, own), made again from the documents ``own``; many are looked for in all documents."""
+    if wanted.count() <= HELD_IDS:
+        documents = documents.join(F.broadcast(wanted.select("own").distinct()), F.col("id").eqNullSafe(F.col("own")), "left_semi")
 
-def _keys(elements: Column | str, bands: list[Band], percent: int) -> Column:
-    def keys(sets: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in sets:
-            values, at = batch.flatten().to_numpy().view(np.uint64), batch.offsets.to_numpy() - batch.offsets[0].as_py()
-            found = [segment_keys(values[a:b], bands, percent) for a, b in zip(at, at[1:], strict=False)]
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                sets = [shingle_set(text, shingle) for text in block]
+                yield pa.RecordBatch.from_arrays([pa.array(list(map(_node, sets)), pa.int64()), _hashed(sets)], ["node", "elements"])
 
-    return arrow_udf(keys, "array<long>")(elements)
+    made = documents.select("text").mapInArrow(build, "node long, elements array<long>")
+    return stored(made.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "compared-sets")
 
 
 def _near_pairs(left: list, right: list | None, percent: int) -> list[tuple[int, int]]:
@@ -206,14 +229,12 @@ def _within_keys(members: DataFrame, percent: int) -> DataFrame:
     return met.mapInArrow(compare, "a long, b long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose sets are similar, compared whole."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    whole = stored(sets.join(needed, "node", "left_semi").select("node", "n", "elements"), "compared-sets")
-    first, second = (whole.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("elements").alias(f"set_{side}")) for side in "ab")
+def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose sets are similar, compared whole."""
+    first, second = (whole.select(F.col("node").alias(side), F.col("elements").alias(f"set_{side}")) for side in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(first, "a").join(second, "b").where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b").checkpoint()
+    either = F.size("set_a") + F.size("set_b") - common
+    return pairs.join(first, "a").join(second, "b").where(100 * common >= percent * either).select("a", "b").checkpoint()
 
 
 def _sketched(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +250,7 @@ def _sketched(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             yield pa.array(verdicts, pa.bool_())
 
     first, second = (nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
-    return pairs.join(first, "a").join(second, "b").where(arrow_udf(near, "boolean")("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(arrow_udf(near, "boolean")("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select(pairs.columns)
 
 
 def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, percent: int = 85) -> DataFrame:
@@ -242,22 +263,41 @@ def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     linked with nothing. Rows that share an id count as one document each; a
     null id never names a component unless all its ids are null.
     """
-    checkpoint_dir(documents.sparkSession)
-    sets = stored(_sets(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    spark = documents.sparkSession
+    checkpoint_dir(spark)
+    documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    spaces = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    expected = documents.where("text is not null").groupBy(F.floor(F.log(spaces) * 16).alias("size")).count().collect()
+    bands = plan_bands({int(math.exp(row["size"] / 16)): row["count"] for row in expected}, percent)
+
+    sets = stored(_sets(documents, shingle, bands, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     filled = sets.where("n > 0")
     nodes = stored(filled.groupBy("node").agg(F.min("row").alias("row"), F.min("id").alias("own"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
-    bands = plan_bands({size: n for size, n in nodes.groupBy("n").count().collect()}, percent)
-
-    distinct = filled.join(nodes.select("row"), "row", "left_semi")
-    keyed = distinct.select("node", F.explode(_keys("elements", bands, percent)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("key", "low")
-    members = stored(keyed.join(shared, "key").where("node <> low").select("key", "low", "node").distinct(), "shared-keys")
-
-    pairs = members.select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-    links = _similar(_sketched(pairs, nodes, percent), distinct, percent)
-    roots = linked_groups(links)
-    labelled = members.select("key", "node").join(nodes.select("node", "n", "sketch"), "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links = links.union(_similar(_within_keys(labelled, percent), distinct, percent))
+    rows = nodes.select("row")
+    distinct = filled.join(F.broadcast(rows) if rows.count() <= HELD_IDS else rows, "row", "left_semi")
+    keyed = distinct.select("node", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
+    members = stored(keyed.join(shared, "key"), "shared-keys")
+    members = members.join(members.groupBy("key").agg(F.min("node").alias("low")), "key").where("node <> low")
+
+    met = members.groupBy(F.col("low").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("keys"))
+    near = stored(_sketched(met, nodes, percent), "near-sets")
+    wanted = lambda pairs: nodes.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "node", "left_semi").select("node", "own")
+    whole = _whole_sets(documents, wanted(near), shingle)
+    closest = near.groupBy("b").agg(F.max_by("a", F.struct("keys", "a")).alias("a")).select("a", "b")
+    links = _similar(closest, whole, percent)
+    for candidates in (near.select("a", "b"), None):
+        roots = linked_groups(links)
+        grouped = nodes.select("node", "n", "sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        if candidates is None:
+            candidates = stored(_within_keys(members.select("key", "node").join(grouped, "node"), percent).distinct(), "pairs-within-keys")
+            if candidates.isEmpty():
+                break
+            whole = _whole_sets(documents, wanted(candidates), shingle)
+        else:
+            first, second = (grouped.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab")
+            candidates = candidates.join(first, "a").join(second, "b").where("root_a <> root_b").select("a", "b")
+        links = links.union(_similar(candidates, whole, percent))
     first = lowest_linked(nodes.select("node", "own"), links)
     found = sets.join(first, (sets["node"] == first["node"]) & (sets["n"] > 0), "left")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id"))

@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.llm.storage import stored
 from flightdeck.llm.words import hash_words, plain_words, text_blocks
 
 #: Passage text that tasks hold at once.
@@ -285,4 +286,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str
     """
     text_hash = F.xxhash64(documents[text_col])
     leaks = contaminated(documents.select(text_hash.alias("_text"), documents[text_col].alias("text")), benchmark, "_text", **options).select("_text").distinct()
+    leaks = stored(leaks, "leaks")  # so that Spark knows its size and need not shuffle texts to drop a few rows
     return documents.join(leaks, text_hash == leaks["_text"], "left_anti")

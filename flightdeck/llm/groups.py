@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.llm.storage import stored
 from flightdeck.session import checkpoint_dir
 
 
@@ -52,14 +53,12 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return roots
 
 
-def lowest_linked(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For ``nodes`` (node, own) the lowest ``own`` of all that ``links`` (a, b) reach, as ``first``.
+def lowest_linked(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """For ``nodes`` (node, own) the lowest ``own`` of all that share a root in the stored ``roots`` (node, root), as ``first``.
 
     The lowest value of each linked group is stored before it is joined to the
     group's nodes, so that Spark can split the join where a group is large.
     """
-    roots = linked_groups(links)
-    linked = nodes.join(roots, "node")
-    lowest = linked.groupBy("root").agg(F.min("own").alias("first")).checkpoint()
+    lowest = stored(nodes.join(roots, "node").groupBy("root").agg(F.min("own").alias("first")), "lowest-of-groups")
     found = roots.join(lowest, "root").select("node", "first")
     return nodes.join(found, "node", "left").select("node", F.coalesce("first", "own").alias("first"))

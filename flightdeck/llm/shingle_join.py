@@ -209,7 +209,8 @@ def _near_pairs(left: list, right: list | None, percent: int) -> list[tuple[int,
 def _within_keys(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b) of different groups among ``members`` (key, node, root, n, sketch) of each key; large keys are cut into slices."""
     counts = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = counts.where("low <> high").select("key", F.ceil(F.col("size") / SLICE).alias("slices")).checkpoint()
+    mixed = counts.where("low <> high").select("key", F.ceil(F.col("size") / SLICE).alias("slices"))
+    mixed = stored(mixed, "keys-of-several-groups")
     other = F.col("other")
     member = F.struct("node", "root", "n", "sketch")
     met = (
@@ -234,7 +235,7 @@ def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     first, second = (whole.select(F.col("node").alias(side), F.col("elements").alias(f"set_{side}")) for side in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(first, "a").join(second, "b").where(100 * common >= percent * either).select("a", "b").checkpoint()
+    return stored(pairs.join(first, "a").join(second, "b").where(100 * common >= percent * either).select("a", "b"), "similar-sets")
 
 
 def _sketched(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -286,18 +287,21 @@ def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     whole = _whole_sets(documents, wanted(near), shingle)
     closest = near.groupBy("b").agg(F.max_by("a", F.struct("keys", "a")).alias("a")).select("a", "b")
     links = _similar(closest, whole, percent)
-    for candidates in (near.select("a", "b"), None):
-        roots = linked_groups(links)
+    roots = stored(linked_groups(links), "linked-sets")
+    for within_keys in (False, True):
         grouped = nodes.select("node", "n", "sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        if candidates is None:
-            candidates = stored(_within_keys(members.select("key", "node").join(grouped, "node"), percent).distinct(), "pairs-within-keys")
-            if candidates.isEmpty():
-                break
-            whole = _whole_sets(documents, wanted(candidates), shingle)
+        if within_keys:
+            candidates = _within_keys(members.select("key", "node").join(grouped, "node"), percent).distinct()
         else:
             first, second = (grouped.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab")
-            candidates = candidates.join(first, "a").join(second, "b").where("root_a <> root_b").select("a", "b")
-        links = links.union(_similar(candidates, whole, percent))
-    first = lowest_linked(nodes.select("node", "own"), links)
+            candidates = near.select("a", "b").join(first, "a").join(second, "b").where("root_a <> root_b").select("a", "b")
+        candidates = stored(candidates, "pairs-of-groups")
+        if candidates.isEmpty():
+            continue
+        more = _similar(candidates, _whole_sets(documents, wanted(candidates), shingle) if within_keys else whole, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = stored(linked_groups(links), "linked-sets")
+    first = lowest_linked(nodes.select("node", "own"), roots)
     found = sets.join(first, (sets["node"] == first["node"]) & (sets["n"] > 0), "left")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id"))

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from flightdeck.llm.groups import linked_groups
+from flightdeck.llm.groups import linked_groups, lowest_linked
+from flightdeck.llm.storage import stored
 from flightdeck.llm.words import text_blocks
 from flightdeck.session import checkpoint_dir
 
@@ -151,12 +152,10 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def _groups(prints: DataFrame, first: Column, radius: int) -> DataFrame:
     """For every distinct ``fingerprint`` the lowest ``first`` of all rows that links reach."""
-    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("own")).checkpoint()
-    groups = distinct.join(linked_groups(fingerprint_links(distinct, radius)), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "own", F.coalesce("root", "fingerprint").alias("root")
-    )
-    lowest = groups.groupBy("root").agg(F.min("own").alias("first"))
-    return groups.join(lowest, "root").select("fingerprint", "first").checkpoint()
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(first).alias("own")), "distinct-fingerprints")
+    roots = stored(linked_groups(fingerprint_links(distinct.select("fingerprint"), radius)), "linked-fingerprints")
+    found = lowest_linked(distinct.select(F.col("fingerprint").alias("node"), "own"), roots)
+    return stored(found.withColumnRenamed("node", "fingerprint"), "fingerprint-groups")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
@@ -186,11 +185,13 @@ def keep_first(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = documents.select(documents[id_col].alias("_id"), text_hash.alias("_text"), simhash(documents[text_col], shingle).alias("fingerprint")).checkpoint()
     place = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_text")
     judged = prints.groupBy("_id", "_text", "fingerprint").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("place"))
-    judged = judged.join(_groups(prints, place, radius), "fingerprint").select("_id", "_text", "times", (F.col("place") == F.col("first")).alias("first")).checkpoint()
+    judged = judged.join(_groups(prints, place, radius), "fingerprint").select("_id", "_text", "times", (F.col("place") == F.col("first")).alias("first"))
+    # Stored, so that Spark knows their sizes and need not shuffle texts to drop a few rows.
+    others, again = (stored(judged.where(rows).select("_id", "_text"), "judged-texts") for rows in ("not first or times > 1", "first and times > 1"))
 
     def matched(rows: DataFrame, how: str) -> DataFrame:
         return documents.join(rows, documents[id_col].eqNullSafe(rows["_id"]) & (text_hash == rows["_text"]), how)
 
-    single = matched(judged.where("not first or times > 1"), "left_anti")
-    repeated = matched(judged.where("first and times > 1"), "left_semi")
+    single = matched(others, "left_anti")
+    repeated = matched(again, "left_semi")
     return single.unionAll(repeated.dropDuplicates([id_col, text_col]))

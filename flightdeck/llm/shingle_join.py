@@ -40,8 +40,8 @@ from flightdeck.session import checkpoint_dir
 BAND_GROWTH = 1.6
 #: Cost of comparing two sketches, in keys shuffled.
 PAIR_COST = 0.05
-#: Bits of a sketch: about one for each element, within these bounds.
-LEAST_BITS, MOST_BITS = 64, 1 << 14
+#: Bits of a sketch: so many for each element or up to twice as many, within these bounds.
+BITS_PER_ELEMENT, LEAST_BITS, MOST_BITS = 4, 64, 1 << 15
 #: Sizes that bands are planned for, and documents whose ids tasks hold at once.
 LARGEST, HELD_IDS = 1 << 31, 1_000_000
 #: Sets under one key that one task compares at once, and rows of a tile.
@@ -65,7 +65,7 @@ def shingle_set(text: bytes, shingle: int) -> np.ndarray:
 
 def sketch_of(elements: np.ndarray) -> np.ndarray:
     """Bits that each element turns over, so that two sketches differ in no more bits than their sets in elements."""
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (len(elements) - 1).bit_length()))
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_ELEMENT * len(elements) - 1).bit_length()))
     turned = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(turned.astype(np.uint8), bitorder="little")
 

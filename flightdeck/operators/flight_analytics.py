@@ -397,3 +397,35 @@ def airline_hub_concentration(enriched: DataFrame) -> DataFrame:
         "flights",
         safe_pct(F.col("top_origin_flights"), F.col("flights")).alias("top_share_pct"),
     )
+
+
+def airline_delay_index(enriched: DataFrame) -> DataFrame:
+    """Per airline: its delayed flights against what other airlines had at the same origin, month and departure hour.
+
+    Each flight expects the share of delayed flights that the others had in its
+    group; groups with one airline alone are left out. Counts per airline and
+    group come first, so the window sees one row an airline and group.
+    """
+    group = ["Origin", "Month", "crs_hour"]
+    counts = (
+        enriched.filter(F.col("Reporting_Airline").isNotNull() & F.col("ArrDelayMinutes").isNotNull())
+        .groupBy("Reporting_Airline", "Origin", "Month", clock_hour(F.col("CRSDepTime")).alias("crs_hour"))
+        .agg(flights().alias("own"), delayed().alias("own_delayed"))
+    )
+    everyone = Window.partitionBy(*group)
+    compared = counts.select(
+        "Reporting_Airline",
+        "own",
+        "own_delayed",
+        (F.sum("own").over(everyone) - F.col("own")).alias("others"),
+        (F.sum("own_delayed").over(everyone) - F.col("own_delayed")).alias("others_delayed"),
+    ).filter("others > 0")
+    return (
+        compared.groupBy("Reporting_Airline")
+        .agg(
+            F.sum("own").alias("compared_flights"),
+            F.sum("own_delayed").alias("delayed_flights"),
+            F.sum(F.col("own") * F.col("others_delayed") / F.col("others")).alias("expected_delayed_flights"),
+        )
+        .withColumn("delay_index", F.try_divide("delayed_flights", "expected_delayed_flights"))
+    )

@@ -221,6 +221,7 @@ airport_busiest_day = _enriched_report(flight_analytics.airport_busiest_day)
 airline_cumulative_flights = _enriched_report(flight_analytics.airline_cumulative_flights)
 hourly_departure_delay = _enriched_report(flight_analytics.hourly_departure_delay)
 airline_hub_concentration = _enriched_report(flight_analytics.airline_hub_concentration)
+airline_delay_index = _enriched_report(flight_analytics.airline_delay_index)
 approx_distinct_tails_per_airline = _enriched_report(sketches.approx_distinct_tails_per_airline)
 approx_arrival_delay_percentiles = _enriched_report(sketches.approx_arrival_delay_percentiles)
 approx_distinct_routes_by_month = _enriched_report(sketches.approx_distinct_routes_by_month)

@@ -348,6 +348,22 @@ SELECT crs_hour, CAST(count(*) AS BIGINT) AS flights, CAST({_DELAYED} AS BIGINT)
   {_pct(_DELAYED, "count(*)")} AS delay_rate_pct, {_avg("DepDelayMinutes")} AS avg_dep_delay_min
 FROM h GROUP BY crs_hour"""
 
+AIRLINE_DELAY_INDEX_SQL = ENRICHED + f""", f AS (
+  SELECT Reporting_Airline AS airline, Origin, Month, IsDelayed,
+    CASE WHEN regexp_full_match(CRSDepTime, '[0-9]{{1,4}}') THEN CAST(CAST(CRSDepTime AS INT) // 100 AS INT) END AS crs_hour
+  FROM enriched WHERE Reporting_Airline IS NOT NULL AND ArrDelayMinutes IS NOT NULL
+), g AS (
+  SELECT airline, Origin, Month, crs_hour, count(*) AS n, {_DELAYED} AS d FROM f GROUP BY ALL
+), o AS (
+  SELECT a.airline, a.Origin, a.Month, a.crs_hour, any_value(a.n) AS n, any_value(a.d) AS d, sum(b.d) / sum(b.n) AS share
+  FROM g a JOIN g b ON a.airline <> b.airline AND a.Origin IS NOT DISTINCT FROM b.Origin
+    AND a.Month IS NOT DISTINCT FROM b.Month AND a.crs_hour IS NOT DISTINCT FROM b.crs_hour
+  GROUP BY ALL
+)
+SELECT airline AS Reporting_Airline, CAST(sum(n) AS BIGINT) AS compared_flights, CAST(sum(d) AS BIGINT) AS delayed_flights,
+  sum(n * share) AS expected_delayed_flights, sum(d) / nullif(sum(n * share), 0) AS delay_index
+FROM o GROUP BY airline"""
+
 AIRLINE_HUB_CONCENTRATION_SQL = ENRICHED + f""", o AS (
   SELECT Reporting_Airline, Origin, count(*) AS n FROM enriched GROUP BY Reporting_Airline, Origin
 ), r AS (

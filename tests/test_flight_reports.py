@@ -29,6 +29,7 @@ CASES = [
     ("airline_cumulative_flights", q.airline_cumulative_flights, sql.AIRLINE_CUMULATIVE_FLIGHTS_SQL),
     ("hourly_departure_delay", q.hourly_departure_delay, sql.HOURLY_DEPARTURE_DELAY_SQL),
     ("airline_hub_concentration", q.airline_hub_concentration, sql.AIRLINE_HUB_CONCENTRATION_SQL),
+    ("airline_delay_index", q.airline_delay_index, sql.AIRLINE_DELAY_INDEX_SQL),
     ("airport_disruption_days", q.airport_disruption_days, sql.AIRPORT_DISRUPTION_DAYS_SQL),
     ("missed_connection_risk", q.missed_connection_risk, sql.MISSED_CONNECTION_RISK_SQL),
     ("numeric_parse_failures", q.numeric_parse_failures, sql.NUMERIC_PARSE_FAILURES_SQL),

@@ -5,14 +5,18 @@ adds what they miss: it scores whole candidate spans by features of the span
 (checksum, digit count, grouping, what stands beside it), and dynamic
 programming over spans of bounded length picks boundaries and kinds together.
 It is fitted on a bounded sample of text stretches that hold digits or ``@``,
-labelled by the patterns, by gradient ascent on its likelihood.
+by gradient ascent on its likelihood. The patterns label the stretches; their
+phone and card numbers are also rewritten in forms that no pattern knows, and in
+forms of other numbers, such as dates and order numbers.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,44 +80,93 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def _span_features(kind: str, text: str, start: int, end: int) -> list[str] | None:
+_SHAPE = str.maketrans("123456789", "000000000")
+
+
+@lru_cache(100_000)
+def _phone_features(shape: str) -> list[str] | None:
+    """What the form of a number, all digits written 0, says about phones."""
+    size, groups = shape.count("0"), len(re.findall("0+", shape))
+    if not 7 <= size <= 15 or shape.strip(" ().-+0"):
+        return None
+    return [f"shape {shape}", f"plus {shape[0] == '+'}", f"digits {size}", f"groups {min(groups, 6)}", f"balanced {shape.count('(') == shape.count(')')}"]
+
+
+@lru_cache(100_000)
+def _card_features(shape: str) -> list[str] | None:
+    """What the form of a number, all digits written 0, says about payment cards."""
+    groups = re.split("[ .-]", shape)
+    if not 13 <= shape.count("0") <= 19 or shape.strip("0 .-") or set(shape) - set("0 .-"):
+        return None
+    return [f"groups {len(groups)}", f"fours {all(len(g) == 4 for g in groups[:-1])}", f"digits {shape.count('0')}"]
+
+
+@lru_cache(10_000)
+def _edge_features(before: str, after: str) -> list[str]:
+    """What the two characters on either side say: what stands there, and whether a number goes on."""
+    name = lambda c: "word" if c.isalnum() else c or "edge"
+    return ["any", f"before {name(before[-1:])}", f"after {name(after[:1])}", f"goes on {before[:1].isdigit()} {after[1:].isdigit()}"]
+
+
+def span_features(kind: str, text: str, start: int, end: int) -> list[str] | None:
     """Features of a whole candidate span, or nothing where the kind is out of the question."""
     span = text[start:end]
-    digits = _digits(span)
-    before, after = text[start - 1 : start], text[end : end + 1]
-    beside = [f"before {'word' if before.isalnum() else before or 'edge'}", f"after {'word' if after.isalnum() else after or 'edge'}"]
+    beside = _edge_features(text[max(0, start - 2) : start], text[end : end + 2])
     if kind == "email":
         name, _, domain = span.partition("@")
-        if not name or "." not in domain or "@" in domain or any(c.isspace() for c in span):
+        if not name or name[0] not in _LOCAL or "." not in domain or "@" in domain or any(c.isspace() for c in span):
             return None
-        return ["any", *beside, f"ending {'letters' if domain.rpartition('.')[2].isalpha() else 'other'}", f"name {name[0].isalnum()}"]
-    if not (span[0].isdigit() or span[0] in "+(") or not span[-1].isdigit():
+        return [*beside, f"ending {'letters' if domain.rpartition('.')[2].isalpha() else 'other'}", f"name {name[0].isalnum()}"]
+    if span[0] not in "+(0123456789" or span[-1] not in "0123456789":
         return None
+    if kind == "phone":
+        features = _phone_features(span.translate(_SHAPE))
+        return features and [*beside, *features]
     if kind == "ip":
         parts = span.split(".")
-        return ["any", *beside, f"in range {all(len(p) <= 3 and int(p) <= 255 for p in parts)}"] if len(parts) == 4 and all(p.isascii() and p.isdigit() for p in parts) else None
-    if any(c not in " ().-+0123456789" for c in span):
-        return None
-    if kind == "card":
-        return ["any", *beside, f"checksum {passes_luhn(digits)}", f"first {digits[0]}", f"groups {len(re.split('[ -]', span))}"] if 13 <= len(digits) <= 19 and not set(span) & set("+().") else None
-    groups = len(re.findall("[0-9]+", span))
-    return ["any", *beside, f"plus {span[0] == '+'}", f"digits {len(digits)}", f"groups {min(groups, 6)}", f"balanced {span.count('(') == span.count(')')}"] if 7 <= len(digits) <= 15 else None
+        fits = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) <= 3 for p in parts)
+        return [*beside, f"in range {all(int(p) <= 255 for p in parts)}"] if fits else None
+    features = _card_features(span.translate(_SHAPE))
+    return features and [*beside, *features, f"checksum {passes_luhn(_digits(span))}", f"first {span[0]}"]
 
 
 def _candidates(text: str) -> tuple[int, list[tuple[int, int, Span, list[str]]]]:
     """Number of tokens, and the spans that may be personal data with the tokens they start at and end before."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     found = []
-    for i, (start, _) in enumerate(tokens):
-        if not (text[start] in _LOCAL or text[start] == "("):
+
+    def offer(i: int, j: int, kind: str) -> None:
+        start, end = tokens[i][0], tokens[j][1]
+        if features := span_features(kind, text, start, end):
+            found.append((i, j + 1, (kind, start, end), features))
+
+    sign = len(tokens)
+    for i in range(len(tokens) - 1, -1, -1):
+        first, last = text[tokens[i][0]], min(i + MAX_TOKENS, len(tokens))
+        for j in range(sign + 1, last):
+            if text[tokens[j][0]].isspace() or text[tokens[j][0]] == "@":
+                break
+            offer(i, j, "email")
+        if first == "@":
+            sign = i
+        elif first.isspace():
+            sign = len(tokens)
+        if first not in "+(0123456789":
             continue
-        for j in range(i, min(i + MAX_TOKENS, len(tokens))):
-            end = tokens[j][1]
-            if text[end - 1].isspace():
+        digits = 0
+        for j in range(i, last):
+            start, end = tokens[j]
+            if text[start] in " ().-+":
                 continue
-            for kind in KINDS:
-                if features := _span_features(kind, text, start, end):
-                    found.append((i, j + 1, (kind, start, end), features))
+            digits += end - start
+            if digits > 19 or not (text[start:end].isascii() and text[start:end].isdigit()):
+                break
+            if digits >= 4 and j == i + 6:
+                offer(i, j, "ip")
+            if digits >= 13:
+                offer(i, j, "card")
+            if 7 <= digits <= 15:
+                offer(i, j, "phone")
     return len(tokens), found
 
 
@@ -148,15 +201,55 @@ def _add(a: float, b: float) -> float:
     return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
 
+def _rewritten(kind: str, number: str) -> tuple[list[str], list[str]]:
+    """Other forms of a phone or card number, and its digits in forms of numbers that are neither."""
+    groups = re.findall("[0-9]+", number)
+    digits = "".join(groups)
+    if kind == "card":
+        fours = [digits[i : i + 4] for i in range(0, len(digits), 4)]
+        wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        return [".".join(fours), "-".join(fours)], [wrong, " ".join(wrong[i : i + 4] for i in range(0, len(wrong), 4)), f"{digits[:3]} {digits[3:7]} {digits[7:9]} {digits[9:11]} {digits[11:]}"]
+    if kind != "phone" or len(groups) < 4:
+        return [], []
+    country, area, *local = groups
+    own = area + "".join(local)
+    forms = [f"({area}) {'-'.join(local)}", f"({area}) {' '.join(local)}", "-".join([area, *local]), ".".join([area, *local]), f"00{country} {area} {' '.join(local)}"]
+    return forms, [own, own[:8], f"{own[:4]}-{own[4:6]}-{own[6:8]}", f"{own[0]}-{own[1:4]}-{own[4:-1]}-{own[-1]}", f"{own[:3]} {own[3:6]} {own[6:]}"]
+
+
+def training_examples(stretches: list[str]) -> list[tuple[str, set[Span]]]:
+    """Stretches with their right spans: as they are, with numbers rewritten, and numbers that follow each other.
+
+    A stretch that holds a phone number in one of the rewritten forms is left
+    out, as the patterns would label it wrongly.
+    """
+    plain = [(text, pattern_spans(text)) for text in stretches]
+    made, shapes = [], set()
+    for text, spans in plain:
+        for kind, start, end in spans:
+            rest = [s for s in spans if s[2] <= start]
+            for right, forms in zip((True, False), _rewritten(kind, text[start:end]), strict=True):
+                for form in forms:
+                    made.append((text[:start] + form, {*rest, (kind, start, start + len(form))} if right else set(rest)))
+                    if right and kind == "phone":
+                        shapes.add(form.translate(_SHAPE))
+    numbers = [(kind, text[start:end]) for text, spans in plain for kind, start, end in spans if kind != "email"]
+    for (kind, one), (other, two) in zip(numbers, numbers[1:]):
+        made.append((f"{one} {two}", {(kind, 0, len(one)), (other, len(one) + 1, len(one) + 1 + len(two))}))
+    known = re.compile("|".join(rf"(?<![0+.-]){re.escape(s)}(?![0.-])" for s in sorted(shapes)) or "(?!)")
+    unclear = lambda text, spans: any(all(m.end() <= s or e <= m.start() for _, s, e in spans) for m in known.finditer(text.translate(_SHAPE)))
+    return [(text, set(spans)) for text, spans in plain if not unclear(text, spans)] + made
+
+
 def fit_weights(stretches: list[str], passes: int = 6, rate: float = 0.3, decay: float = 0.001) -> Weights:
-    """Weights that make the patterns' spans likely among all ways to cut the stretches into spans."""
+    """Weights that make the right spans likely among all ways to cut the stretches into spans."""
     weights: Weights = {}
     lattices = []
-    for text in stretches:
+    for text, right in training_examples(stretches):
         size, found = _candidates(text)
-        right = set(pattern_spans(text))
         if found:
             lattices.append((size, found, [span in right for _, _, span, _ in found]))
+    random.Random(0).shuffle(lattices)
     for _ in range(passes):
         for size, found, right in lattices:
             scores = [_score(weights, span, features) for _, _, span, features in found]

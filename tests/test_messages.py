@@ -48,7 +48,7 @@ def test_status_board_takes_one_whole_latest_event(spark):
     assert found == {("2025-03-09", "C", None), ("2025-03-10", "D", 4)}
 
 
-@pytest.mark.parametrize("query", ["flight_update_sessions", "hourly_airline_delay_stream", "stream_approx_distinct_flights"])
+@pytest.mark.parametrize("query", ["flight_update_sessions", "hourly_airline_delay_stream", "stream_approx_distinct_flights", "windowed_status_counts"])
 def test_streams_read_a_message_table_of_several_files(spark, sf0001, tmp_path, query):
     messages = spark.read.parquet(f"{sf0001}/flight_messages.parquet")
     messages.repartition(3).write.parquet(f"{tmp_path}/flight_messages.parquet")

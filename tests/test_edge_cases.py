@@ -300,3 +300,12 @@ def test_parse_event_time_column(spark):
         None,
         None,
     ]
+
+
+def test_dedup_gives_back_text_as_it_was(spark):
+    # Made-up city names that are empty or look like ranks.
+    names = ["", "0", "1", "10", " 1", "é\U0001f6eb", None]
+    rows = [{"Flight_Number_Reporting_Airline": str(i), "OriginCityName": name} for i, name in enumerate(names)]
+    _, valid, _ = split(spark, rows)
+    cleaned = cleaning.dedup_flights(valid).orderBy("Flight_Number_Reporting_Airline")
+    assert [r.OriginCityName for r in cleaned.collect()] == names

@@ -52,3 +52,8 @@ def test_feed_is_a_bounded_top_k(spark, sf0001):
 def test_dedup_aggregates_partially_before_the_shuffle(spark, sf0001):
     text = plan_text(q.cleaned_input(spark, sf0001))
     assert "partial_min" in text
+
+
+def test_dedup_shuffles_one_flat_struct(spark, sf0001):
+    aggregated = q.cleaned_input(spark, sf0001)._jdf.queryExecution().optimizedPlan().children().head().schema().simpleString()
+    assert "_first:struct<" in aggregated and aggregated.count("struct<") == 2  # the row and _first

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.session import checkpoint_dir
+from flightdeck.session import new_run_root
+from flightdeck.sources.tables import read_table, write_table
 
 
 def _order(columns: list[str]) -> list[Column]:
@@ -33,17 +34,13 @@ def ordered_chain(
     for each ``name -> expr`` in ``previous``, column ``name`` = ``expr`` on the previous row.
 
     The (group, order) columns should identify a row, so the order is total.
-    The slices are checkpointed, so that numbering and stitching see the same
-    ones.
+    The slices are stored as Parquet, so that numbering and stitching see the
+    same ones and each reads only its own columns.
     """
-    checkpoint_dir(rows.sparkSession)
     values = {f"_v_{name}": expr for name, expr in previous.items()}
-    sliced = (
-        rows.withColumns({**values, "_group": _order_key(group)})
-        .repartitionByRange(*_order(group + order))
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint()
-    )
+    path = new_run_root(rows.sparkSession, "slices")
+    write_table(rows.withColumns(values).repartitionByRange(*_order(group + order)).withColumn("_slice", F.spark_partition_id()), path)
+    sliced = read_table(rows.sparkSession, path).withColumn("_group", _order_key(group))
     by_slice = Window.partitionBy("_slice", "_group").orderBy(*_order(order))
     local = sliced.select(
         "*", F.row_number().over(by_slice).alias("_local"), *[F.lag(F.col(v)).over(by_slice).alias(f"_lp_{v}") for v in values]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pathlib
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.operators.sequences import ordered_chain
+from flightdeck.session import checkpoint_dir
 
 
 def brute_force(rows):
@@ -61,3 +63,11 @@ def test_one_large_group_is_numbered_once(spark):
         assert found["o"].is_monotonic_increasing
         assert found["before"].tolist()[1:] == found["o"].tolist()[:-1]
     assert len(hot) == n
+
+
+def test_slices_take_little_room(spark):
+    root = pathlib.Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(root.rglob("*"))
+    rows = spark.range(100_000).select((F.col("id") % 100).cast("string").alias("g"), F.col("id").alias("o"), F.lit("a route").alias("name"))
+    assert ordered_chain(rows, ["g"], ["o"], {"before": F.col("o")}).count() == 100_000
+    assert sum(p.stat().st_size for p in set(root.rglob("*")) - before if p.is_file()) < 20 * 100_000

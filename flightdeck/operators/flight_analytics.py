@@ -318,7 +318,8 @@ def route_on_time_streaks(enriched: DataFrame) -> DataFrame:
     )
     runs = on_time.groupBy(*route, (F.col("_all") - F.col("_on")).alias("_run")).agg(F.count(F.lit(1)).alias("_len"))
     longest = runs.groupBy(*route).agg(F.max("_len").alias("longest_on_time_streak"))
-    totals = flights_.groupBy(*route).agg(flights().alias("flights"), F.count_if(F.col("on_time")).alias("on_time_flights"))
+    # Counted from the stored slices, so that flights are cleaned once.
+    totals = everyone.groupBy(*route).agg(flights().alias("flights"), F.count_if(F.col("on_time")).alias("on_time_flights"))
     return totals.join(longest, route, "left").select(
         *route,
         "flights",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.operators.sequences import ordered_chain
+from flightdeck.plans import flight_queries
 from flightdeck.session import checkpoint_dir
 
 
@@ -71,3 +72,8 @@ def test_slices_take_little_room(spark):
     rows = spark.range(100_000).select((F.col("id") % 100).cast("string").alias("g"), F.col("id").alias("o"), F.lit("a route").alias("name"))
     assert ordered_chain(rows, ["g"], ["o"], {"before": F.col("o")}).count() == 100_000
     assert sum(p.stat().st_size for p in set(root.rglob("*")) - before if p.is_file()) < 20 * 100_000
+
+
+def test_streaks_are_built_from_stored_slices_alone(spark, sf0001):
+    plan = flight_queries.route_on_time_streaks(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CancellationCode" not in plan

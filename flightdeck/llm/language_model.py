@@ -44,6 +44,8 @@ DISCOUNT, STRENGTH = 0.5, 1.0
 SWEEPS, KEPT = 4, 2
 #: Customers of each dish that a sweep removes and seats anew.
 MOVES = 6
+#: Tables that are moved at once, so that memory does not grow with the corpus.
+HELD_TABLES = 1 << 18
 #: Bits of a word's number in the number of a word pair.
 WORD_BITS = 20
 
@@ -94,8 +96,15 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, dishes: np
     several = np.flatnonzero(customers > 1)
     if not len(several):
         return tables
-    guests, weight, names = customers[several], opening[several], dishes[several]
-    held = tables[several]
+    upto = np.cumsum(tables[several])
+    for block in np.split(several, np.searchsorted(upto, np.arange(HELD_TABLES, upto[-1], HELD_TABLES), "right")):
+        if len(block):
+            tables[block] = _moved(customers[block], opening[block], discount, dishes[block], tables[block], step)
+    return tables
+
+
+def _moved(guests: np.ndarray, weight: np.ndarray, discount: float, names: np.ndarray, held: np.ndarray, step: int) -> np.ndarray:
+    """Tables of each dish after ``MOVES`` Gibbs moves from a first seating with ``held`` tables."""
     sizes = np.ones(int(held.sum()), np.int64)
     sizes[np.cumsum(held) - held] += guests - held
     for move in range(MOVES):
@@ -116,8 +125,7 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, dishes: np
         sizes = np.insert(sizes, starts[opens], 1)
         sizes = sizes[sizes > 0]
         held = held - emptied + opens
-    tables[several] = held
-    return tables
+    return held
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -159,6 +160,16 @@ def test_seatings_follow_all_partitions_of_few_customers():
     assert tables.mean() == pytest.approx(expected, rel=0.02)
 
 
+def test_seating_many_tables_takes_little_memory():
+    dishes, size = 100, 20_000
+    tracemalloc.start()
+    tables = language_model.seat(np.full(dishes, size), np.full(dishes, float(size)), 0.5, np.arange(dishes, dtype=np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tables.sum() > 1_000_000
+    assert peak < 30e6
+
+
 def test_chances_after_each_word_add_up_to_one():
     rng = np.random.default_rng(1)
     counts = rng.integers(0, 30, (6, 6)) * rng.integers(0, 2, (6, 6))

@@ -10,6 +10,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from flightdeck.operators import cleaning, data_quality, enrichment, events, flight_analytics, marts
+from flightdeck.plans import flight_queries
 from flightdeck.schemas import FLIGHT_COLUMNS, MESSAGE_SCHEMA
 
 
@@ -309,3 +310,15 @@ def test_dedup_gives_back_text_as_it_was(spark):
     _, valid, _ = split(spark, rows)
     cleaned = cleaning.dedup_flights(valid).orderBy("Flight_Number_Reporting_Airline")
     assert [r.OriginCityName for r in cleaned.collect()] == names
+
+
+def test_rows_are_shuffled_once_and_sorted_only_afterwards(spark, sf0001):
+    typed = flight_queries.typed_input(spark, sf0001)
+    valid = cleaning.valid_flights(typed)
+    by_date = cleaning.dedup_flights(valid, in_order_of="FlightDate")
+    for found in (cleaning.dedup_flights(valid), by_date):
+        _, *shuffles = found._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+        assert len(shuffles) == 1
+        assert not any(word in shuffles[0] for word in ("Sort ", "Aggregate"))
+    dates = by_date.select("FlightDate", F.spark_partition_id().alias("part")).distinct()
+    assert dates.count() == dates.select("FlightDate").distinct().count()

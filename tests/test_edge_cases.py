@@ -316,7 +316,7 @@ def test_rows_are_shuffled_once_and_sorted_only_afterwards(spark, sf0001):
     typed = flight_queries.typed_input(spark, sf0001)
     valid = cleaning.valid_flights(typed)
     by_date = cleaning.dedup_flights(valid, in_order_of="FlightDate")
-    for found in (cleaning.dedup_flights(valid), by_date):
+    for found in (cleaning.dedup_flights(valid), by_date, cleaning.duplicate_flight_groups(typed)):
         _, *shuffles = found._jdf.queryExecution().executedPlan().toString().split("Exchange ")
         assert len(shuffles) == 1
         assert not any(word in shuffles[0] for word in ("Sort ", "Aggregate"))

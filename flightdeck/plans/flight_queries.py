@@ -39,9 +39,9 @@ def typed_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.typed_flights(raw_input(spark, data_dir))
 
 
-def cleaned_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_input(spark: SparkSession, data_dir: str, in_order_of: str | None = None) -> DataFrame:
     """Cleaned flights (valid, deduplicated) of both raw tables."""
-    return cleaning.dedup_flights(cleaning.valid_flights(typed_input(spark, data_dir)))
+    return cleaning.dedup_flights(cleaning.valid_flights(typed_input(spark, data_dir)), in_order_of=in_order_of)
 
 
 def enriched_input(spark: SparkSession, data_dir: str, reason_mode: str = "argmax") -> DataFrame:
@@ -49,6 +49,11 @@ def enriched_input(spark: SparkSession, data_dir: str, reason_mode: str = "argma
     return enrichment.enrich_flights(cleaned_input(spark, data_dir), reason_mode)
 
 
+def _write_by_month(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write enriched flights by Year and Month; they are deduplicated in ranges of date, so no second shuffle is needed."""
+    tables.write_partitioned(enrichment.enrich_flights(cleaned_input(spark, data_dir, in_order_of="FlightDate")), path, clustered=True)
+
+
 def materialized_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched flights written once as Parquet, for jobs that read them several times; each reads only its own columns."""
     return _written(spark, enriched_input(spark, data_dir), "enriched")
@@ -78,14 +83,14 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched flights, written partitioned by Year and Month and read back (Year, Month last)."""
     path = f"{new_run_root(spark, 'enrich')}/{batch.ENRICHED_PATH}"
-    tables.write_partitioned(enriched_input(spark, data_dir), path)
+    _write_by_month(spark, data_dir, path)
     return tables.read_table(spark, path).select(*ENRICHED_COLUMNS)
 
 
 def enriched_month_read(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 7) -> DataFrame:
     """Enriched flights of one year and month, read from the partitioned table with partition pruning."""
     path = f"{new_run_root(spark, 'enriched_month')}/{batch.ENRICHED_PATH}"
-    tables.write_partitioned(enriched_input(spark, data_dir), path)
+    _write_by_month(spark, data_dir, path)
     return tables.read_partition(spark, path, Year=year, Month=month)
 
 
@@ -238,7 +243,7 @@ delay_risk_model = _enriched_report(delay_model.delay_risk_model)
 def flight_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched table, then build sixteen reports from it; each report's name and rows."""
     root = new_run_root(spark, "reports")
-    tables.write_partitioned(enriched_input(spark, data_dir), f"{root}/{batch.ENRICHED_PATH}")
+    _write_by_month(spark, data_dir, f"{root}/{batch.ENRICHED_PATH}")
     return reports.refresh_reports(spark, root)
 
 

@@ -45,12 +45,12 @@ def refresh_enriched(spark: SparkSession, typed_rows: DataFrame, out_root: str,
     flights before and after, new flight keys, and keys whose row changed.
     """
     path = f"{out_root.rstrip('/')}/{batch.ENRICHED_PATH}"
-    cleaned, rejected = cleaning.clean(typed_rows)
-    incremental.write_quarantine(rejected, f"{out_root.rstrip('/')}/{QUARANTINE_PATH}", landing_batch)
+    incremental.write_quarantine(cleaning.rejected_flights(typed_rows), f"{out_root.rstrip('/')}/{QUARANTINE_PATH}", landing_batch)
     stored = tables.read_table(spark, path) if tables.table_exists(spark, path) else None
 
     # Rows marked new sort after stored ones, so a stored row only gives way to a different one.
-    incoming = enrichment.enrich_flights(cleaned).select("Year", "Month", *FLIGHT_COLUMNS, F.lit(True).alias("_new"))
+    # Repeated rows among the new ones are dropped together with those that are stored.
+    incoming = enrichment.enrich_flights(cleaning.valid_flights(typed_rows)).select("Year", "Month", *FLIGHT_COLUMNS, F.lit(True).alias("_new"))
     staging = f"{out_root.rstrip('/')}/staging/refresh-{uuid.uuid4().hex[:8]}"
     tables.write_table(incoming, f"{staging}/incoming")
     incoming = tables.read_table(spark, f"{staging}/incoming")
@@ -61,7 +61,7 @@ def refresh_enriched(spark: SparkSession, typed_rows: DataFrame, out_root: str,
         merged = incoming
         if stored is not None:
             merged = stored.where(_in_months(touched)).select("Year", "Month", *FLIGHT_COLUMNS, F.lit(False).alias("_new")).union(incoming)
-        flights = cleaning.dedup_flights(merged.drop("Year", "Month"))
+        flights = cleaning.dedup_flights(merged.drop("Year", "Month"), in_order_of="FlightDate")
         marked = enrichment.enrich_flights(flights, carry=("_new",))
         tables.write_table(marked, f"{staging}/merged")
         marked = tables.read_table(spark, f"{staging}/merged")
@@ -72,7 +72,7 @@ def refresh_enriched(spark: SparkSession, typed_rows: DataFrame, out_root: str,
                 changed.append(r)
             counts[r.Year, r.Month] = (before, r.after, r.after - before, r.changed - (r.after - before))
         if changed:
-            tables.replace_partitions(marked.where(_in_months(changed)).drop("_new"), path)
+            tables.replace_partitions(marked.where(_in_months(changed)).drop("_new"), path, clustered=True)
     # Both staged copies were made by this call and are no longer read.
     tables.remove_own_folder(spark, staging)
     if counts:

@@ -83,9 +83,9 @@ def merge_batch(
     staging_root: str,
 ) -> None:
     """Upsert one landing batch of typed rows into the cleaned table by flight key."""
-    cleaned_batch, rejected = cleaning.clean(typed_batch)
-    write_quarantine(rejected, quarantine_path, batch)
-    incoming = cleaned_batch.withColumn(PARTITION_COLUMN, flight_month(F.col("FlightDate")))
+    write_quarantine(cleaning.rejected_flights(typed_batch), quarantine_path, batch)
+    # Repeated rows of the batch are dropped together with those that the table holds.
+    incoming = cleaning.valid_flights(typed_batch).withColumn(PARTITION_COLUMN, flight_month(F.col("FlightDate")))
     # The set of touched partitions is bounded by the number of flight months.
     touched = [r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
@@ -94,10 +94,10 @@ def merge_batch(
     if table_exists(spark, table_path):
         existing = spark.read.parquet(table_path).filter(F.col(PARTITION_COLUMN).isin(touched))
         merged = existing.select(*FLIGHT_COLUMNS, PARTITION_COLUMN).unionByName(incoming)
-    deduped = cleaning.dedup_flights(merged, keys=[*cleaning.FLIGHT_KEY, PARTITION_COLUMN])
+    deduped = cleaning.dedup_flights(merged, keys=[*cleaning.FLIGHT_KEY, PARTITION_COLUMN], in_order_of="FlightDate")
     staging = f"{staging_root.rstrip('/')}/{batch}-{uuid.uuid4().hex[:8]}"
     deduped.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), table_path, (PARTITION_COLUMN,))
+    replace_partitions(spark.read.parquet(staging), table_path, (PARTITION_COLUMN,), clustered=True)
     # The staged copy was made by this call and is fully written out now.
     remove_own_folder(spark, staging)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.measures import flights
@@ -80,30 +80,22 @@ def missed_connection_risk(enriched: DataFrame, shortest: int = 30, longest: int
     first airport are counted the same way per airport pair, and taken off.
     """
     timed = scheduled_flights(enriched)
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    onward = timed.where("not Cancelled <=> 1").select(
-        F.col("Origin").alias("airport"), F.col("Dest").alias("other"), F.col("departure").alias("minute"), one.alias("departures"), zero.alias("made"), zero.alias("missed")
-    )
-    # The longest layover that the delay exceeds.
-    broken = F.least(F.lit(longest), F.ceil("ArrDelayMinutes") - 1)
-    point = lambda minute, made, missed: F.struct(minute.alias("minute"), made.cast("long").alias("made"), missed.cast("long").alias("missed"))
-    breaks = F.when(broken >= shortest, 1).otherwise(0)
-    inbound = (
-        timed.where("ArrDelayMinutes is not null")
-        .select(
-            F.col("Dest").alias("airport"), F.col("Origin").alias("other"),
-            F.explode(
-                F.array(
-                    point(F.col("arrival") + longest, F.lit(1), F.lit(0)),
-                    point(F.col("arrival") + F.greatest(broken, F.lit(shortest)), F.lit(0), breaks),
-                    point(F.col("arrival") + (shortest - 1), F.lit(-1), -breaks),
-                )
-            ).alias("at"),
-        )
-        .select("airport", "other", "at.minute", zero.alias("departures"), "at.made", "at.missed")
-    )
+    onward = timed.where("not Cancelled <=> 1").select(F.col("Origin").alias("airport"), F.col("Dest").alias("other"), F.col("departure").alias("at"), F.lit(None).cast("long").alias("broken"))
+    # The longest layover that the delay exceeds; never null for an arrived flight.
+    broken = F.least(F.lit(longest), F.ceil("ArrDelayMinutes") - 1).cast("long")
+    inbound = timed.where("ArrDelayMinutes is not null").select(F.col("Dest").alias("airport"), F.col("Origin").alias("other"), F.col("arrival").alias("at"), broken.alias("broken"))
+
+    def point(after, departures, made, missed) -> Column:
+        counts = {"departures": departures, "made": made, "missed": missed}
+        return F.struct((F.col("at") + after).alias("minute"), *((F.lit(n) if isinstance(n, int) else n).cast("long").alias(name) for name, n in counts.items()))
+
+    breaks = F.when(F.col("broken") >= shortest, 1).otherwise(0)
+    arrives = F.array(point(longest, 0, 1, 0), point(F.greatest("broken", F.lit(shortest)), 0, 0, breaks), point(shortest - 1, 0, -1, -breaks))
+    # One shuffle by airport pair, before flights become several points, serves the sums and the totals of each pair.
+    flown = onward.union(inbound).repartition("airport", "other")
+    points = flown.select("airport", "other", F.inline(F.when(F.col("broken").isNull(), F.array(point(0, 1, 0, 0))).otherwise(arrives)))
     sums = [F.sum(c).alias(c) for c in ("departures", "made", "missed")]
-    per_pair = onward.unionByName(inbound).groupBy("airport", "other", "minute").agg(*sums)
+    per_pair = points.groupBy("airport", "other", "minute").agg(*sums)
     per_airport = per_pair.groupBy("airport", "minute").agg(*sums)
 
     def counted(points: DataFrame, keys: list[str], sign: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from flightdeck.plans import event_queries as e
@@ -57,3 +59,9 @@ def test_dedup_aggregates_partially_before_the_shuffle(spark, sf0001):
 def test_dedup_shuffles_one_flat_struct(spark, sf0001):
     aggregated = q.cleaned_input(spark, sf0001)._jdf.queryExecution().optimizedPlan().children().head().schema().simpleString()
     assert "_first:struct<" in aggregated and aggregated.count("struct<") == 2  # the row and _first
+
+
+def test_connections_are_shuffled_by_airport_pair_alone(spark, sf0001):
+    text = plan_text(q.missed_connection_risk(spark, sf0001))
+    assert re.search(r"hashpartitioning\(airport#\d+, other#\d+, \d+\)", text)
+    assert not re.search(r"hashpartitioning\(airport#\d+, other#\d+, minute", text)

@@ -13,8 +13,6 @@ from flightdeck.operators.flight_risk import scheduled_flights
 from flightdeck.operators.network import busiest_origin, route_edges
 from flightdeck.session import checkpoint_dir
 
-MATCH_COLUMNS = ("Reporting_Airline", "Flight_Number_Reporting_Airline", "scheduled_departure", "ArrDelayMinutes")
-
 
 def _departures(enriched: DataFrame) -> DataFrame:
     """Per route and day the flights scheduled to depart, one for each minute, as an array; and the last before that day."""
@@ -24,13 +22,11 @@ def _departures(enriched: DataFrame) -> DataFrame:
     per_minute = (
         enriched.select(F.col("Origin").alias("origin"), F.col("Dest").alias("destination"), minute.alias("minute"), order.alias("flight"))
         .where("minute is not null")
+        .repartition("origin", "destination")  # serves both aggregations
         .groupBy("origin", "destination", "minute")
         .agg(F.min("flight").alias("flight"))
     )
-    departure = F.struct(
-        "minute", F.col("flight.Reporting_Airline"), F.col("flight.Flight_Number_Reporting_Airline"),
-        F.timestamp_seconds(F.col("minute") * 60).alias("scheduled_departure"), F.col("flight.ArrDelayMinutes"),
-    )
+    departure = F.struct("minute", F.col("flight.Reporting_Airline"), F.col("flight.Flight_Number_Reporting_Airline"), F.col("flight.ArrDelayMinutes"))
     return per_minute.groupBy("origin", "destination", F.floor(F.col("minute") / 1440).alias("day")).agg(F.collect_list(departure).alias("departures"))
 
 
@@ -52,12 +48,14 @@ def event_schedule_match(messages: DataFrame, enriched: DataFrame, shift_days: i
     minute = F.floor(F.unix_micros("event_time") / 60_000_000) - shift_days * 1440
     timed = events.select("topic", "partition", "offset", *route, "event_time", "delay_minutes", minute.alias("minute"), F.floor(minute / 1440).alias("day"))
     days = _departures(enriched)
-    every_day = days.unionByName(timed.select(*route, "day").distinct(), allowMissingColumns=True).groupBy(*route, "day").agg(F.first("departures", ignorenulls=True).alias("departures"))
+    # Shuffled by route once, for the days and for the window over them.
+    every_day = days.unionByName(timed.select(*route, "day").distinct(), allowMissingColumns=True).repartition(*route).groupBy(*route, "day").agg(F.first("departures", ignorenulls=True).alias("departures"))
     earlier = Window.partitionBy(*route).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     known = every_day.withColumn("before", F.last(F.array_max("departures"), ignorenulls=True).over(earlier))
     found = F.coalesce(F.array_max(F.filter("departures", lambda d: d["minute"] <= F.col("minute"))), F.col("before"))
     matched = timed.join(known, [*route, "day"], "left").withColumn("match", found)
-    return matched.select("topic", "partition", "offset", *route, "event_time", "delay_minutes", *(F.col(f"match.{name}") for name in MATCH_COLUMNS))
+    departed = F.timestamp_seconds(F.col("match.minute") * 60).alias("scheduled_departure")
+    return matched.select("topic", "partition", "offset", *route, "event_time", "delay_minutes", "match.Reporting_Airline", "match.Flight_Number_Reporting_Airline", departed, "match.ArrDelayMinutes")
 
 
 def earliest_arrivals(enriched: DataFrame, day: datetime.date = datetime.date(2024, 7, 1), shortest: int = 30, source: str | None = None) -> DataFrame:

@@ -65,3 +65,9 @@ def test_connections_are_shuffled_by_airport_pair_alone(spark, sf0001):
     text = plan_text(q.missed_connection_risk(spark, sf0001))
     assert re.search(r"hashpartitioning\(airport#\d+, other#\d+, \d+\)", text)
     assert not re.search(r"hashpartitioning\(airport#\d+, other#\d+, minute", text)
+
+
+def test_schedules_are_shuffled_by_route_alone(spark, sf0001):
+    text = plan_text(e.event_schedule_match(spark, sf0001))
+    assert re.search(r"hashpartitioning\(origin#\d+, destination#\d+, \d+\)", text)
+    assert not re.search(r"hashpartitioning\(origin#\d+, destination#\d+, minute", text)

@@ -27,6 +27,8 @@ from flightdeck.llm.words import WordTable, hash_words, segment_sums, text_block
 BUCKETS = 1 << 20
 #: Labelled texts that a model is fitted on at most.
 MAX_EXAMPLES = 4_000
+#: Bytes of text whose features are worked out at once; the features take many times their text's memory.
+FEATURE_BYTES = 500_000
 #: Score from which a text counts as good.
 THRESHOLD = 0.7
 
@@ -103,7 +105,7 @@ def _example_features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     table = feature_table()
     for batch in texts:
         index, value = [], []
-        for block in text_blocks(batch):
+        for block in text_blocks(batch, FEATURE_BYTES):
             features, ends = text_features(block, table)
             for start, end in zip([0, *ends[:-1]], ends, strict=True):
                 found, times = np.unique(features[start:end], return_counts=True)
@@ -156,7 +158,7 @@ def quality_score(model: QualityModel, text: Column | str) -> Column:
         table, weights = feature_table(), shared.value.weights.astype(np.float64)
         for batch in texts:
             scores = [np.zeros(0)]
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, FEATURE_BYTES):
                 features, ends = text_features(block, table)
                 length = np.maximum(1, np.diff(ends, prepend=0))
                 logits = segment_sums(weights[features].sum(axis=1), ends) / np.sqrt(length) + shared.value.intercept

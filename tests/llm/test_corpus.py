@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -268,6 +269,17 @@ def test_language_and_quality_of_held_out_texts(spark, documents, nothing):
     assert quality.keep_good(documents, quality.fit_quality(nothing, labels)).count() == documents.count()
 
 
+def test_quality_features_take_bounded_memory():
+    texts = pa.array([" ".join(f"word{i * j % 5000}" for j in range(1, 200)) for i in range(2500)])
+    tracemalloc.start()
+    try:
+        for _ in quality._example_features(iter([texts])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_tells_ordinary_words_in_a_senseless_order(spark):
     rng = random.Random(6)
     # Made-up words; every second text is shuffled on purpose.

@@ -13,8 +13,8 @@ probabilities are averaged over the sweeps kept. Perplexity is
 
 Counts cover the whole corpus and stay in Spark. Every task holds the spelling
 model, whose tables have a fixed size, and the words and word pairs that make up
-more than a millionth of all tokens. In the restaurant of a preceding word, the
-customers of rarer pairs have a table each, which hands them on to the parent.
+more than a millionth of all tokens. Rarer pairs are counted, seated and joined
+with the texts as tables of Spark, so every pair counts, however rare.
 """
 
 from __future__ import annotations
@@ -134,38 +134,48 @@ class Contexts:
 
     ``pairs`` holds ``preceding << WORD_BITS | word`` in ascending order, with
     each pair's ``counts`` and mean ``tables``; ``followed`` tells how often
-    each word precedes another.
+    each word precedes another, and ``others`` what the tables of pairs not
+    held here leave to the parent.
     """
 
     pairs: np.ndarray
     counts: np.ndarray
     tables: np.ndarray
     followed: np.ndarray
+    others: np.ndarray
 
     def handed_on(self) -> np.ndarray:
         """For each word, its customers who sit with others at tables here and so never reach the parent."""
         return np.rint(np.bincount(self.pairs & (1 << WORD_BITS) - 1, self.counts - self.tables, len(self.followed))).astype(np.int64)
 
+    def weights(self) -> np.ndarray:
+        """What the parent weighs in the restaurant of each preceding word."""
+        return STRENGTH + self.others + DISCOUNT * np.bincount(self.pairs >> WORD_BITS, self.tables, len(self.followed))
+
     def factors(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By what a word's chance in the parent is multiplied: after each preceding word, and for each pair held here."""
         preceding, word = self.pairs >> WORD_BITS, self.pairs & (1 << WORD_BITS) - 1
-        sat = np.bincount(preceding, self.counts - DISCOUNT * self.tables, len(self.followed))
-        shared = (STRENGTH + self.followed - sat) / (STRENGTH + self.followed)
+        shared = self.weights() / (STRENGTH + self.followed)
         own = (self.counts - DISCOUNT * self.tables) / (STRENGTH + self.followed[preceding])
         return shared, shared[preceding] + own / chances[word]
 
 
-def fit_contexts(pairs: np.ndarray, counts: np.ndarray, followed: np.ndarray, chances: np.ndarray) -> Contexts:
-    """Seat the customers of each word pair, given how likely each word is in the parent restaurant."""
+def fit_contexts(pairs: np.ndarray, counts: np.ndarray, followed: np.ndarray, chances: np.ndarray, others: np.ndarray | None = None) -> Contexts:
+    """Seat the customers of each word pair, given how likely each word is in the parent restaurant.
+
+    ``others`` is what the tables of all other pairs leave to the parent after
+    each preceding word; without it, all their customers are handed on.
+    """
     preceding, word = pairs >> WORD_BITS, pairs & (1 << WORD_BITS) - 1
-    alone = followed - np.bincount(preceding, counts, len(followed))
+    if others is None:
+        others = followed - np.bincount(preceding, counts, len(followed))
     tables, mean = np.ones(len(pairs)), np.zeros(len(pairs))
     for sweep in range(SWEEPS):
         held = np.bincount(preceding, tables, len(followed))
-        tables = seat(counts, (STRENGTH + DISCOUNT * held + alone)[preceding] * chances[word], DISCOUNT, pairs.astype(np.uint64), sweep)
+        tables = seat(counts, (STRENGTH + DISCOUNT * held + others)[preceding] * chances[word], DISCOUNT, pairs.astype(np.uint64), sweep)
         if sweep >= SWEEPS - KEPT:
             mean += tables / KEPT
-    return Contexts(pairs, counts, mean, followed)
+    return Contexts(pairs, counts, mean, followed, others)
 
 
 def spelling_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -247,32 +257,71 @@ def _hashed_tokens(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_words(chain.from_iterable(split)), ends - np.arange(1, len(ends) + 1), hash_words([b""])), ends
 
 
-def _pair_numbers(hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of a block: the number of its pair with the token before (-1: not both frequent), that token's number and whether it is frequent.
+def _coded(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Numbers of words: the places of frequent ones, and numbers below zero from the hashes of others."""
+    at, known = _numbers(hashes, frequent)
+    return np.where(known, at, (hashes | np.uint64(1 << 63)).view(np.int64))
 
-    Before the first word of a text stands the end of another.
-    """
-    at, known = _numbers(np.concatenate([hash_words([b""]), hashes]), frequent)
-    return np.where(known[1:] & known[:-1], at[:-1] << WORD_BITS | at[1:], -1), at[:-1], known[:-1]
 
+def _neighbours(hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of a block, the numbers of the token before and of its own; before the first word of a text stands the end of another."""
+    numbers = _coded(np.concatenate([hash_words([b""]), hashes]), frequent)
+    return numbers[:-1], numbers[1:]
 
-def _pair_counts(training: DataFrame, text_col: str, frequent, at_least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbouring words that occur ``at_least`` so often, in ascending order, and their counts.
 
-    Both words of such a pair are as frequent, so no other pairs are counted.
-    """
+def _pair_numbers(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Numbers of word pairs, below zero unless both words are frequent."""
+    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ word.view(np.uint64) | np.uint64(1 << 63)
+    return np.where((before >= 0) & (word >= 0), before << WORD_BITS | word, mixed.view(np.int64))
+
+
+def _pair_counts(training: DataFrame, text_col: str, frequent) -> DataFrame:
+    """Every pair of neighbouring words, by their numbers, and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                pairs, counts = np.unique(_pair_numbers(_hashed_tokens(block)[0], frequent.value)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+                before, word = _neighbours(_hashed_tokens(block)[0], frequent.value)
+                _, first, counts = np.unique(_pair_numbers(before, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(before[first]), pa.array(word[first]), pa.array(counts)], ["before", "word", "n"])
+
+    return training.select(text_col).mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
-    counted = training.select(text_col).mapInArrow(count, "pair long, n long").where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = counted.where(F.col("n") >= at_least).toArrow()
-    pairs, counts = found["pair"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(pairs)
-    return pairs[order], counts[order]
+
+def _with_rare(pairs: DataFrame, side: str, words: DataFrame, value: str) -> DataFrame:
+    """Pairs with a value of the word on one side if that is rare, else 0: tasks hold the values of frequent words."""
+    own = words.where("key < 0").select(F.col("key").alias(side), value)
+    return pairs.where(F.col(side) >= 0).withColumn(value, F.lit(0.0)).unionByName(pairs.where(F.col(side) < 0).join(own, side))
+
+
+def _either(numbers: np.ndarray, of_frequent: np.ndarray, of_rare: np.ndarray) -> np.ndarray:
+    return np.where(numbers >= 0, of_frequent[np.maximum(numbers, 0)], of_rare)
+
+
+def _seat_pairs(pairs: DataFrame, followers: DataFrame, words: DataFrame, followed: np.ndarray, tokens: int) -> DataFrame:
+    """Pairs with the ``tables`` of their customers, who enter a restaurant that has one table for each of its ``followers``."""
+    found = followers.where("key >= 0").toArrow()
+    weights = np.full(len(followed), STRENGTH)
+    weights[found["key"].to_numpy()] += DISCOUNT * found["followers"].to_numpy()
+    frequent = pairs.sparkSession.sparkContext.broadcast((weights, followed / max(1, tokens)))
+
+    def seat_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, chances = frequent.value
+        for batch in batches:
+            before, word, n, weight, chance = (c.to_numpy() for c in batch.columns)
+            opening = _either(before, weights, weight) * _either(word, chances, chance)
+            tables = sum(seat(n, opening, DISCOUNT, _pair_numbers(before, word).view(np.uint64), seed) for seed in range(KEPT)) / KEPT
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.rint(tables).astype(np.int64))], ["before", "word", "n", "tables"])
+
+    weight = followers.select("key", (STRENGTH + DISCOUNT * F.col("followers")).alias("weight"))
+    chance = words.select("key", (F.col("train") / max(1, tokens)).alias("chance"))
+    valued = _with_rare(_with_rare(pairs, "before", weight, "weight"), "word", chance, "chance")
+    return valued.select("before", "word", "n", "weight", "chance").mapInArrow(seat_all, "before long, word long, n long, tables long")
+
+
+def _lists(values: list[np.ndarray], sizes: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes]))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
 
 def _spelled(words: list[bytes], spelling: np.ndarray) -> np.ndarray:
@@ -321,7 +370,7 @@ def _fit_from_words(words: DataFrame, tables_of) -> tuple[np.ndarray, float]:
             times = np.bincount(group, np.repeat(tables, np.diff(ends, prepend=0)), len(found))
             yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(times, tables.sum()))], ["cell", "n"])
 
-    found = words.where("train > 0").select("word", "train").mapInArrow(spell, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = words.where("train > 0").select("word", "guests").mapInArrow(spell, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells, counts = found["cell"].to_numpy(), found["n"].to_numpy()
     order = np.argsort(cells)
     cells, counts = cells[order], counts[order]
@@ -344,16 +393,39 @@ def language_model_scores(documents: DataFrame, held_out: Column, id_col: str =
     once, twice = F.count(F.when(F.col("train") == 1, 1)), F.count(F.when(F.col("train") == 2, 1))
     tokens, everything, distinct, singles, doubles = (x or 0 for x in words.agg(F.sum("train"), F.sum("total"), F.count(F.when(F.col("train") > 0, 1)), once, twice).first())
     discount = min(0.95, max(0.05, singles / max(1, singles + 2 * doubles)))
-    is_frequent = F.col("total") >= everything * FREQUENT_SHARE
+    common = everything * FREQUENT_SHARE
 
-    held = words.where(is_frequent).select("word", "train").toArrow()
+    held = words.where(F.col("total") >= common).select("word", "train").toArrow()
     keys, followed = np.append(hash_words(held["word"].to_pylist()), np.uint64(2**64 - 1)), np.append(held["train"].to_numpy(), 0)
     order = np.argsort(keys)
     keys, followed = keys[order], followed[order]
-    pairs, counts = _pair_counts(documents.where(~F.coalesce(held_out, F.lit(False))), text_col, spark.sparkContext.broadcast(keys), everything * FREQUENT_SHARE)
-    contexts = fit_contexts(pairs, counts, followed, followed / max(1, tokens))
+    frequent = spark.sparkContext.broadcast(keys)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array(_coded(hash_words(batch.column(0).to_pylist()), frequent.value)))
+
+    numbered = words.select("word", "train", "total").mapInArrow(number, "word binary, train long, total long, key long")
+    pairs = stored(_pair_counts(documents.where(~F.coalesce(held_out, F.lit(False))), text_col, frequent), "word-pairs", "zstd")
+    is_rare = F.col("n") < common
+    followers = stored(pairs.where(is_rare).groupBy(F.col("before").alias("key")).agg(F.count("*").alias("followers")), "followers")
+    several = stored(_seat_pairs(pairs.where(is_rare & (F.col("n") > 1)), followers, numbered, followed, tokens), "seated-pairs", "zstd")
+    rare_pairs = pairs.where(is_rare & (F.col("n") == 1)).withColumn("tables", F.lit(1).cast("long")).unionByName(several)
+    # Each follower has a table, and few have more.
+    more_tables = several.where("tables > 1").groupBy(F.col("before").alias("key")).agg(F.sum(F.col("tables") - 1).alias("more"))
+    staying = several.where("n > tables").groupBy(F.col("word").alias("key")).agg(F.sum(F.col("n") - F.col("tables")).alias("staying"))
+    or_none = lambda name: F.coalesce(name, F.lit(0))
+    words = stored(
+        numbered.join(followers, "key", "left").join(more_tables, "key", "left").join(staying, "key", "left")
+        .select("key", "word", "train", (or_none("followers") + or_none("more")).alias("tables"), (F.col("train") - or_none("staying")).alias("guests")),
+        "seated-words",
+    )
+    others, held = np.zeros(len(keys)), words.where("key >= 0").select("key", "tables").toArrow()
+    others[held["key"].to_numpy()] = DISCOUNT * held["tables"].to_numpy()
+    held = pairs.where(~is_rare).select(F.shiftleft("before", WORD_BITS).bitwiseOR(F.col("word")).alias("pair"), "n").toArrow().sort_by("pair")
+    contexts = fit_contexts(held["pair"].to_numpy(), held["n"].to_numpy(), followed, followed / max(1, tokens), others)
     handed_on = contexts.handed_on()
-    customers = tokens - int(handed_on.sum())
+    customers = (words.agg(F.sum("guests")).first()[0] or 0) - int(handed_on.sum())
 
     spelling, _ = _fit_from_words(words, lambda own, counts: np.ones(len(own)))
     first = spark.sparkContext.broadcast(_WordSeats(customers, distinct, distinct, discount, spelling, keys, handed_on))
@@ -363,62 +435,76 @@ def language_model_scores(documents: DataFrame, held_out: Column, id_col: str =
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (tables, spelling) = first.value, last.value
         for batch in batches:
-            own, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+            own, (counts, guests, others) = batch.column(1).to_pylist(), (c.to_numpy() for c in batch.columns[2:])
             chance, spelled = np.ones(len(own)), np.zeros(len(own))
             known = np.flatnonzero(counts)
             learned = [own[i] for i in known]
-            guests, seated = model.seated(learned, counts[known])
+            guests, seated = model.seated(learned, guests[known])
             spelled[known] = 10.0 ** _spelled(learned, spelling)
             chance[known] = (guests - discount * seated + (STRENGTH + discount * tables) * spelled[known]) / (STRENGTH + customers)
             base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
+            weight = STRENGTH + DISCOUNT * others
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hash_words(own).view(np.int64)), pa.array((counts > 0).astype(np.int64)), batch.column(2), pa.array(base), pa.array(np.log10(chance)), pa.array(spelled)],
-                ["key", "known", "total", "base", "score", "spelled"],
+                [batch.column(0), pa.array((counts > 0).astype(np.int64)), *map(pa.array, (base, np.log10(chance), spelled, chance, weight, np.log10(weight / (STRENGTH + counts))))],
+                ["key", "known", "base", "score", "spelled", "chance", "weight", "shared"],
             )
 
-    rated = stored(words.select("word", "train", "total").mapInArrow(rate, "key long, known long, total long, base double, score double, spelled double"), "rated-words")
+    rated = stored(
+        words.select("key", "word", "train", "guests", "tables").mapInArrow(rate, "key long, known long, base double, score double, spelled double, chance double, weight double, shared double"),
+        "rated-words",
+    )
     unseen = max(1e-6, 1 - (rated.agg(F.sum("spelled")).first()[0] or 0)) * (STRENGTH + discount * tables) / (STRENGTH + customers)
-    held = rated.where(is_frequent).select("key", "known", "base", "score").toArrow()
-    place, _ = _numbers(held["key"].to_numpy().view(np.uint64), keys)
+    held = rated.where("key >= 0").select("key", "known", "base", "score").toArrow()
     values = np.zeros((3, len(keys)))
     for row, column in zip(values, ("known", "base", "score"), strict=True):
-        row[place] = held[column].to_numpy()
+        row[held["key"].to_numpy()] = held[column].to_numpy()
     shared, paired = (np.log10(f) for f in contexts.factors(10.0 ** values[2]))
-    frequent = spark.sparkContext.broadcast((keys, values, np.append(pairs, 1 << 62), np.append(paired, 0), shared))
+    of_words = spark.sparkContext.broadcast((contexts.weights(), 10.0 ** values[2]))
+    of_texts = spark.sparkContext.broadcast((keys, values, np.append(contexts.pairs, 1 << 62), np.append(paired, 0), shared))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, chances = of_words.value
+        for batch in batches:
+            before, word, n, tables, weight, chance = (c.to_numpy() for c in batch.columns)
+            own = np.log10(1 + (n - DISCOUNT * tables) / (_either(before, weights, weight) * _either(word, chances, chance)))
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_numbers(before, word)), pa.array(own.astype(np.float32))], ["pair", "own"])
+
+    compared = _with_rare(_with_rare(rare_pairs, "before", rated, "weight"), "word", rated, "chance").select("before", "word", "n", "tables", "weight", "chance").mapInArrow(compare, "pair long, own float")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, pairs, paired, shared = frequent.value
+        keys, values, pairs, paired, shared = of_texts.value
         for batch in batches:
             sums: list[list[np.ndarray]] = [[], [], [], []]
-            rare, rare_ends, held_before = [], [np.zeros(1, np.int64)], 0
+            rare: list[tuple[list[np.ndarray], list[np.ndarray]]] = [([], []), ([], [])]
             for block in text_blocks(batch.column(2)):
                 found, ends = _hashed_tokens(block)
-                at, common = _numbers(found, keys)
+                before, word = _neighbours(found, keys)
                 sums[0].append(np.diff(ends, prepend=0))
                 for total, value in zip(sums[1:], values, strict=True):
-                    total.append(segment_sums(np.where(common, value[at], 0), ends))
-                pair, before, known_before = _pair_numbers(found, keys)
+                    total.append(segment_sums(_either(word, value, 0), ends))
+                pair = _pair_numbers(before, word)
                 seat_of, has_seat = _numbers(pair, pairs)
-                sums[3][-1] += segment_sums(np.where(has_seat, paired[seat_of], np.where(known_before, shared[before], 0)), ends)
-                rare.append(found[~common])
-                rare_ends.append(np.cumsum(segment_sums((~common).astype(np.int64), ends)) + held_before)
-                held_before += len(rare[-1])
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(rare_ends).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64)))
+                sums[3][-1] += segment_sums(np.where(has_seat, paired[seat_of], _either(before, shared, 0)), ends)
+                for (listed, sizes), numbers, chosen in zip(rare, (word, pair), (word < 0, ~has_seat), strict=True):
+                    listed.append(numbers[chosen])
+                    sizes.append(segment_sums(chosen.astype(np.int64), ends))
             columns = [pa.array(np.concatenate(s) if s else np.zeros(0)) for s in sums]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(c.cast(t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)), lists], ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(c.cast(t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)), *(_lists(*r) for r in rare)],
+                ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "pairs"],
+            )
 
     id_type = documents.schema[id_col].dataType.simpleString()
     texts = stored(
         documents.select(F.col(id_col), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col))
-        .mapInArrow(add_up, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+        .mapInArrow(add_up, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, words array<long>, pairs array<long>")
         .withColumn("row", F.monotonically_increasing_id()),
         "text-scores",
+        "zstd",
     )
-    rest = (
-        texts.select("row", F.explode("rare").alias("key"))
-        .join(rated.where(~is_frequent).select("key", "known", "base", F.col("score").alias("own")), "key")
-        .groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("own").alias("own"))
-    )
+    by_word = texts.select("row", F.explode("words").alias("key")).join(rated.where("key < 0").select("key", "known", "base", (F.col("score") + F.col("shared")).alias("own")), "key")
+    by_pair = texts.select("row", F.explode("pairs").alias("pair")).join(compared, "pair").select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "own")
+    rest = by_word.drop("key").unionByName(by_pair).groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("own").alias("own"))
     more = lambda total, part: (F.col(total) + F.coalesce(part, F.lit(0))).alias(total)
     return texts.join(rest, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", more("n_known", "known"), F.lit(tokens).cast("long").alias("train_tokens"), more("base_score", "base"), more("score", "own")

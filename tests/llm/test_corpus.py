@@ -203,6 +203,33 @@ def test_word_order_counts(spark):
     assert all(score[i] > score[100 + i] + 10 for i in range(20))
 
 
+def test_pairs_too_rare_to_be_held_count(spark, monkeypatch):
+    """Tasks that hold few or no words and pairs give nearly the scores of tasks that hold all."""
+    rng = random.Random(4)
+    follow = {w: rng.sample(range(80), 3) for w in range(80)}
+
+    def walk(n):
+        at, said = rng.randrange(80), []
+        for _ in range(n):
+            said.append(f"w{at}")
+            at = rng.choice(follow[at])
+        return said
+
+    texts = [walk(60) for _ in range(60)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(100 + i, " ".join(reversed(t))) for i, t in enumerate(texts[:15])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+
+    def scores():
+        return {r.doc_id: r.score for r in language_model.language_model_scores(docs, (F.col("doc_id") < 15) | (F.col("doc_id") >= 100)).collect()}
+
+    held = scores()
+    for share in (0.012, 0.5):
+        monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
+        rare = scores()
+        assert all(rare[i] > rare[100 + i] + 10 for i in range(15))
+        assert rare == pytest.approx(held, rel=0.03)
+
+
 def test_scores_do_not_depend_on_partitions(documents):
     held_out = F.col("doc_id") % 5 == 1
     few, many = (
